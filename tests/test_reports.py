@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ KEYS = {
     "day_week": lambda d: (d.pickup_datetime.dt.dayofweek + 1) % 7 + 1,
     "month": lambda d: d.pickup_datetime.dt.month,
     "hour": lambda d: d.pickup_datetime.dt.hour,
-    "distance_bin": lambda d: d.trip_distance_km.apply(math.floor),
-    "speed_class": lambda d: (d.average_speed_kmh / 5).apply(math.floor),
-    "duration_class": lambda d: (d.trip_time_in_secs / 30).apply(math.floor),
-    "revenue_bin": lambda d: (d.taxi_revenue / 5).apply(math.floor),
+    "distance_bin": lambda d: d.trip_distance_km.pipe(np.floor),
+    "speed_class": lambda d: (d.average_speed_kmh / 5).pipe(np.floor),
+    "duration_class": lambda d: (d.trip_time_in_secs / 30).pipe(np.floor),
+    "revenue_bin": lambda d: (d.taxi_revenue / 5).pipe(np.floor),
 }
 FUNCS = {"day_year": R.stats_by_day_of_year, "day_week": R.stats_by_day_of_week, "month": R.stats_by_month,
          "hour": R.stats_by_hour, "distance_bin": R.stats_by_distance_bin, "speed_class": R.stats_by_speed_bin,
@@ -42,6 +43,7 @@ FUNCS = {"day_year": R.stats_by_day_of_year, "day_week": R.stats_by_day_of_week,
 @pytest.mark.parametrize("key", list(KEYS))
 def test_profiles_match_pandas(rides, pdf, key):
     d = pdf.assign(k=KEYS[key](pdf))
+    d = d[d.k.notna()]
     g = d.groupby("k")
     want = pd.DataFrame({
         "avg_tip_amount": g.tip_amount.mean(), "count": g.size(),
@@ -94,7 +96,7 @@ def test_counts(rides, pdf):
 
 def test_fare_histogram_keeps_upper_tail(rides, pdf):
     d = pdf[pdf.rate_code == 1]
-    bins = (d.fare_amount / 5).apply(math.floor)
+    bins = (d.fare_amount / 5).pipe(np.floor)
     want = bins[bins > 10].value_counts().to_dict()
     got = {r["fare_bin"]: r["count"] for r in R.fare_histogram(rides).collect()}
     assert got == want
