@@ -13,6 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Inside higher-order functions a computed expression referenced several
+    times is recomputed at each reference; binding it first avoids that.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def orientation(x1: Column, y1: Column, x2: Column, y2: Column,
                 px: Column, py: Column) -> Column:
     """Twice the signed area of (A, B, P): > 0 when P is left of A->B, 0 when collinear."""

@@ -63,7 +63,7 @@ def zone_priority(zones: DataFrame, label: str = "borough", code: str = "borough
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:
-    """One row per outline edge: feature_pos, poly, ring, hole, x1, y1, x2, y2.
+    """One row per outline edge: feature_pos, poly, ring, hole, k (position in ring), x1, y1, x2, y2.
 
     A ring whose last point differs from its first is closed with one more edge.
     """
@@ -79,8 +79,9 @@ def zone_edges(zones: DataFrame) -> DataFrame:
                      F.array(F.struct(last[0].alias("x1"), last[1].alias("y1"),
                                       pts[0][0].alias("x2"), pts[0][1].alias("y2")))) \
         .otherwise(F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>"))
-    return rings.select("feature_pos", "poly", "ring", (F.col("ring") > 0).alias("hole"),
-                        F.inline(F.concat(seg, closing)))
+    return (rings.select("feature_pos", "poly", "ring", (F.col("ring") > 0).alias("hole"),
+                         F.posexplode(F.concat(seg, closing)).alias("k", "e"))
+            .select("feature_pos", "poly", "ring", "hole", "k", "e.x1", "e.y1", "e.x2", "e.y2"))
 
 
 @dataclass

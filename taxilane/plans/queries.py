@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from taxilane.operators import ingest as I
 from taxilane.operators import models as M
 from taxilane.operators import reports as R
+from taxilane.operators import spatial as S
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
 from taxilane.plans import jobs
@@ -291,3 +292,86 @@ def congestion_training_set(spark, data_dir):
 
 def congestion_model_job(spark, data_dir):
     return jobs.run_congestion_model(spark, rides_path(spark, data_dir), fresh_path(spark, "congestion"))
+
+
+# ---- spatial joins ------------------------------------------------------------
+
+def _geofences(spark, data_dir):
+    return geojson.scan_geojson_zones(spark, table_path(data_dir, "geofences"), geojson.GEOFENCE_LABELS)
+
+
+def _pickups(spark, data_dir):
+    return I.parse_trips(trip_text(spark, data_dir)).select(
+        *I.RIDE_KEY, "pickup_longitude", "pickup_latitude")
+
+
+def spatial_join_within(spark, data_dir):
+    pairs = S.within_pairs(_pickups(spark, data_dir), borough_index(spark, data_dir),
+                           "pickup_longitude", "pickup_latitude")
+    return pairs.select(*I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "feature_pos",
+                        F.col("label").alias("borough"))
+
+
+def spatial_join_touches(spark, data_dir):
+    pairs = S.touch_pairs(_pickups(spark, data_dir), borough_index(spark, data_dir),
+                          "pickup_longitude", "pickup_latitude")
+    return pairs.select(*I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "feature_pos",
+                        F.col("label").alias("borough"))
+
+
+def spatial_join_disjoint(spark, data_dir):
+    return S.disjoint_points(_pickups(spark, data_dir), borough_index(spark, data_dir),
+                             "pickup_longitude", "pickup_latitude")
+
+
+def spatial_join_distance(spark, data_dir):
+    pairs = S.distance_pairs(_pickups(spark, data_dir), scan_geojson_zones(spark, data_dir),
+                             borough_index(spark, data_dir), "pickup_longitude", "pickup_latitude")
+    return pairs.select(*I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "feature_pos", "distance")
+
+
+def spatial_join_crosses(spark, data_dir):
+    zones = scan_geojson_zones(spark, data_dir)
+    trips = I.parse_trips(trip_text(spark, data_dir)).select(
+        *I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+    pairs = S.crossing_pairs(trips, zones, "pickup_longitude", "pickup_latitude",
+                             "dropoff_longitude", "dropoff_latitude")
+    labels = F.broadcast(zones.select("feature_pos", "borough"))
+    return pairs.join(labels, "feature_pos").select(
+        *I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+        "feature_pos", "borough")
+
+
+def spatial_join_overlaps(spark, data_dir):
+    fences, zones = _geofences(spark, data_dir), scan_geojson_zones(spark, data_dir)
+    pairs = S.overlap_pairs(fences, zones)
+    return (pairs.join(fences.select(F.col("feature_pos").alias("l_pos"), F.col("name").alias("geofence_name")),
+                       "l_pos")
+            .join(zones.select(F.col("feature_pos").alias("r_pos"), "borough"), "r_pos")
+            .select(F.col("l_pos").alias("geofence_pos"), "geofence_name", F.col("r_pos").alias("feature_pos"),
+                    "borough"))
+
+
+def geofence_index(spark, data_dir) -> Z.ZoneIndex:
+    key = (id(spark.sparkContext), data_dir, "geofences")
+    if key not in _INDEXES:
+        fences = _geofences(spark, data_dir)
+        order = fences.select("feature_pos", (F.col("feature_pos") + 1).alias("priority"), "name")
+        _INDEXES[key] = Z.build_zone_index(fences, order, "name")
+    return _INDEXES[key]
+
+
+_INDEXES: dict[tuple, Z.ZoneIndex] = {}
+
+
+def geofence_pickup_counts(spark, data_dir):
+    """Clean rides starting and ending strictly inside each geofence (every geofence listed)."""
+    r = rides(spark, data_dir)
+    idx = geofence_index(spark, data_dir)
+    picks = S.count_holding(r, idx, "pickup_longitude", "pickup_latitude", "pickups")
+    drops = S.count_holding(r, idx, "dropoff_longitude", "dropoff_latitude", "dropoffs")
+    fences = _geofences(spark, data_dir).select(F.col("feature_pos").alias("geofence_pos"), "name", "kind")
+    return (fences.join(picks.withColumnRenamed("feature_pos", "geofence_pos"), "geofence_pos", "left")
+            .join(drops.withColumnRenamed("feature_pos", "geofence_pos"), "geofence_pos", "left")
+            .select("geofence_pos", "name", "kind", F.coalesce("pickups", F.lit(0)).alias("pickups"),
+                    F.coalesce("dropoffs", F.lit(0)).alias("dropoffs")))
