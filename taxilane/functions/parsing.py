@@ -16,30 +16,28 @@ from pyspark.sql import functions as F
 # Accepted forms: an optional sign and decimal digits for integers; an optional
 # sign, digits, an optional fraction and an optional exponent for decimals; and
 # exactly "yyyy-MM-dd HH:mm:ss" for wall-clock times.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_space(c: Column | str) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), _SURROUNDING_SPACE, "")
-
-
 def parse_int(c: Column | str) -> Column:
-    """Integer text, surrounding white space ignored, within ``int`` range; else NULL."""
-    s = strip_space(c)
+    """Integer text, surrounding white space ignored, within ``int`` range; else NULL.
+
+    One anchored pattern check per value; the cast itself ignores the
+    surrounding white space the pattern allows.
+    """
+    s = _col(c)
     return F.when(s.rlike(INTEGER_TEXT), s.try_cast("int"))
 
 
 def parse_double(c: Column | str) -> Column:
     """Plain decimal text, surrounding white space ignored; NULL otherwise or if infinite."""
-    s = strip_space(c)
+    s = _col(c)
     v = s.try_cast("double")
     return F.when(s.rlike(DECIMAL_TEXT) & (F.abs(v) < F.lit(float("inf"))), v)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilane.functions import features as X
 from taxilane.functions.parsing import parse_double, parse_int, parse_timestamp
+from taxilane.operators.layout import fence
 from taxilane.operators.zones import ZoneIndex, attach_entries, first_holding_label
 
 RIDE_KEY = ["medallion", "hack_license", "pickup_datetime"]
@@ -70,7 +71,7 @@ def parse_trips(raw: DataFrame) -> DataFrame:
             cols.append(parse_timestamp(c).alias(c))
         else:
             cols.append(F.col(c))
-    return raw.select(*cols)
+    return fence(raw.select(*cols))
 
 
 def parse_fares(raw: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def parse_fares(raw: DataFrame) -> DataFrame:
     typed = raw.select(
         "medallion", "hack_license", "vendor_id", parse_timestamp("pickup_datetime").alias("pickup_datetime"),
         "payment_type", *[parse_double(c).alias(c) for c in FARE_DOUBLE_COLUMNS])
-    return typed.withColumn("taxi_revenue", X.taxi_revenue("fare_amount", "tip_amount"))
+    return fence(typed.withColumn("taxi_revenue", X.taxi_revenue("fare_amount", "tip_amount")))
 
 
 def add_trip_measures(trips: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def assign_zones(trips: DataFrame, index: ZoneIndex, pickup_out: str = "pickup_b
     """
     with_pick = attach_entries(trips, index, "pickup_longitude", "pickup_latitude", "_pick_entries")
     with_both = attach_entries(with_pick, index, "dropoff_longitude", "dropoff_latitude", "_drop_entries")
-    return (with_both
+    return fence(with_both
             .withColumn(pickup_out, first_holding_label(
                 F.col("_pick_entries"), F.col("pickup_longitude"), F.col("pickup_latitude"), OUTSIDE_ZONES))
             .withColumn(dropoff_out, first_holding_label(

@@ -24,6 +24,7 @@ from taxilane.operators import models as M
 from taxilane.operators import reports as R
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
+from taxilane.operators.layout import spread
 from taxilane.sources import geojson, raw
 
 _INDEX_CACHE: dict[tuple, Z.ZoneIndex] = {}
@@ -41,8 +42,8 @@ def zone_index(spark: SparkSession, zones_path: str, bits: int = Z.DEFAULT_BITS)
 def rides_from_raw(spark: SparkSession, trips_path: str, fares_path: str, zones_path: str,
                    clean: bool = True) -> DataFrame:
     """The rides table as a lazy plan over the raw inputs."""
-    trips = raw.read_trip_records(spark, trips_path)
-    fares = raw.read_fare_records(spark, fares_path)
+    trips = spread(raw.read_trip_records(spark, trips_path))
+    fares = spread(raw.read_fare_records(spark, fares_path))
     return I.ingest(trips, fares, zone_index(spark, zones_path), clean=clean)
 
 
