@@ -65,17 +65,23 @@ def _conform(df: DataFrame, columns: list[str], source_file: bool) -> DataFrame:
     return df.select(*cols)
 
 
+# Quoted values may span lines; quotes inside values are doubled (RFC 4180).
+CSV_OPTIONS = {"header": "true", "inferSchema": "false", "multiLine": "true", "escape": '"'}
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS).csv(path)
+
+
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
     """Trip CSV files (a glob or folder) with a header, as the declared text schema.
 
     Nothing is inferred: every value stays text. Header names are trimmed, a
     missing ``vendor_id`` reads as NULL, and ``source_file`` is the file name.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return _conform(trim_column_names(raw), TRIP_TEXT_COLUMNS, source_file=True)
+    return _conform(trim_column_names(_read_csv(spark, path)), TRIP_TEXT_COLUMNS, source_file=True)
 
 
 def read_fare_csv(spark: SparkSession, path: str) -> DataFrame:
     """Fare CSV files with a header whose names may carry stray spaces."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return _conform(trim_column_names(raw), FARE_TEXT_COLUMNS, source_file=True)
+    return _conform(trim_column_names(_read_csv(spark, path)), FARE_TEXT_COLUMNS, source_file=True)
