@@ -214,11 +214,11 @@ def unmatched_ride_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:
         c = F.col("t_" + k) == F.col("f_" + k)
         cond = c if cond is None else cond & c
     j = t.join(f, cond, "full_outer")
-    trip_only = j.where(F.col("fare_rows").isNull()).select(
-        F.lit("trip").alias("side"), *[F.col("t_" + k).alias(k) for k in RIDE_KEY], F.col("trip_rows").alias("rows"))
-    fare_only = j.where(F.col("trip_rows").isNull()).select(
-        F.lit("fare").alias("side"), *[F.col("f_" + k).alias(k) for k in RIDE_KEY], F.col("fare_rows").alias("rows"))
-    return trip_only.unionByName(fare_only)
+    side = F.when(F.col("fare_rows").isNull(), F.lit("trip")).when(F.col("trip_rows").isNull(), F.lit("fare"))
+    one_sided = j.select(side.alias("side"), *[F.when(side == "trip", F.col("t_" + k)).otherwise(F.col("f_" + k))
+                                               .alias(k) for k in RIDE_KEY],
+                         F.coalesce("trip_rows", "fare_rows").alias("rows"))
+    return one_sided.where(F.col("side").isNotNull())
 
 
 def duplicate_ride_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:
