@@ -305,6 +305,17 @@ def _pickups(spark, data_dir):
         *I.RIDE_KEY, "pickup_longitude", "pickup_latitude")
 
 
+_OUTLINES: dict[tuple, list] = {}
+
+
+def borough_outlines(spark, data_dir):
+    """Outline edge arrays of the borough zones, loaded once per session and folder."""
+    key = (id(spark.sparkContext), data_dir)
+    if key not in _OUTLINES:
+        _OUTLINES[key] = S.load_outlines(scan_geojson_zones(spark, data_dir))
+    return _OUTLINES[key]
+
+
 def spatial_join_within(spark, data_dir):
     pairs = S.within_pairs(_pickups(spark, data_dir), borough_index(spark, data_dir),
                            "pickup_longitude", "pickup_latitude")
@@ -326,7 +337,7 @@ def spatial_join_disjoint(spark, data_dir):
 
 def spatial_join_distance(spark, data_dir):
     pairs = S.distance_pairs(_pickups(spark, data_dir), scan_geojson_zones(spark, data_dir),
-                             "pickup_longitude", "pickup_latitude")
+                             "pickup_longitude", "pickup_latitude", borough_outlines(spark, data_dir))
     return pairs.select(*I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "feature_pos", "distance")
 
 
@@ -335,7 +346,7 @@ def spatial_join_crosses(spark, data_dir):
     trips = I.parse_trips(trip_text(spark, data_dir)).select(
         *I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
     pairs = S.crossing_pairs(trips, zones, "pickup_longitude", "pickup_latitude",
-                             "dropoff_longitude", "dropoff_latitude")
+                             "dropoff_longitude", "dropoff_latitude", borough_outlines(spark, data_dir))
     labels = F.broadcast(zones.select("feature_pos", "borough"))
     return pairs.join(labels, "feature_pos").select(
         *I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
