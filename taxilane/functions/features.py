@@ -60,3 +60,8 @@ def cyclical(value: Column | str, period: Column | float) -> tuple[Column, Colum
 def bin_index(value: Column | str, width: float) -> Column:
     """``floor(value / width)`` as ``bigint``: a bin number, not a lower bound."""
     return F.floor(_col(value) / F.lit(width))
+
+
+def borough_pair_label(pickup: Column | str, dropoff: Column | str) -> Column:
+    """``"<pickup> => <dropoff>"``, the label of an origin-destination pair."""
+    return F.format_string("%s => %s", _col(pickup), _col(dropoff))

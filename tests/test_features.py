@@ -32,3 +32,17 @@ def test_hour_of_week_range(spark):
 def test_bins_are_indexes(spark):
     df = spark.createDataFrame([(29,), (30,), (-1,)], "s int")
     assert [r[0] for r in df.select(X.bin_index("s", 30.0)).collect()] == [0, 1, -1]
+
+
+def test_pair_label(spark):
+    df = spark.createDataFrame([("Queens", "Bronx")], "a string, b string")
+    assert df.select(X.borough_pair_label("a", "b")).first()[0] == "Queens => Bronx"
+
+
+def test_cyclical_encoding(spark):
+    import math
+    df = spark.createDataFrame([(24,), (191,)], "h int")
+    s, c = X.cyclical("h", 191.0)
+    rows = df.select(s, c).collect()
+    assert rows[1][0] == pytest.approx(0.0, abs=1e-12) and rows[1][1] == pytest.approx(1.0)
+    assert rows[0][0] == pytest.approx(math.sin(2 * math.pi * 24 / 191))
