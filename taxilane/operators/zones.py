@@ -116,13 +116,17 @@ def build_zone_index(zones: DataFrame, priority: DataFrame, label: str, bits: in
                      check_size: bool = True) -> ZoneIndex:
     """Build the grid-cell index of ``zones`` (typed zone rows, see sources.geojson).
 
+    The index is written once to the session's checkpoint folder, which cuts
+    its lineage: lookups never re-run the build.
+
     ``priority`` holds ``feature_pos, priority`` (see :func:`zone_priority`) and
     ``label`` names the column reported for a holding zone.
     """
     scale = float(2 ** bits)
     S = F.lit(scale)
     eps = F.lit(1e-9)
-    bands = _edge_bands(zone_edges(zones), scale)
+    # The build reads these small tables from several branches; keep them until the index is written.
+    bands = _edge_bands(zone_edges(zones), scale).persist()
 
     # Cells each edge passes through: clip the edge to the row, widen slightly.
     j0, j1 = F.col("j") / S, (F.col("j") + 1) / S
@@ -133,7 +137,7 @@ def build_zone_index(zones: DataFrame, priority: DataFrame, label: str, bits: in
     xl = F.greatest(F.col("minx"), F.least(xa, xb) - eps)
     xh = F.least(F.col("maxx"), F.greatest(xa, xb) + eps)
     mixed = (bands.select("feature_pos", "j", F.explode(F.sequence(F.floor(xl * S), F.floor(xh * S))).alias("i"))
-             .distinct())
+             .distinct().persist())
 
     # Mixed cells keep, per ring, the band edges reaching at least the cell's left side.
     edge_struct = F.struct("x1", "y1", "x2", "y2")
@@ -179,9 +183,11 @@ def build_zone_index(zones: DataFrame, priority: DataFrame, label: str, bits: in
              .agg(F.sort_array(F.collect_list(F.struct("priority", "feature_pos", "label", "mixed", "rings")))
                   .alias("entries")))
 
+    index = index.checkpoint(eager=True)
+    bands.unpersist()
+    mixed.unpersist()
     broadcastable = True
     if check_size:
-        index = index.checkpoint(eager=True)
         stats = index.agg(F.count(F.lit(1)).alias("cells"), F.sum(F.aggregate(
             "entries", F.lit(0), lambda acc, e: acc + F.coalesce(F.aggregate(
                 e["rings"], F.lit(0), lambda a, r: a + F.size(r["edges"])), F.lit(0)))).alias("refs")).first()
