@@ -202,15 +202,19 @@ def cell_of(coord: Column, scale: float) -> Column:
 
 
 def attach_entries(df: DataFrame, index: ZoneIndex, x: str, y: str, out: str) -> DataFrame:
-    """Left-join each row's point (columns ``x``, ``y``) to its cell's zone entries."""
-    ki, kj = f"_{out}_ci", f"_{out}_cj"
-    idx = index.cells.select(F.col("cell_x").alias(ki + "_"), F.col("cell_y").alias(kj + "_"),
-                             F.col("entries").alias(out))
+    """Left-join each row's point (columns ``x``, ``y``) to its cell's zone entries.
+
+    The index side is projected the same way for every lookup, so several
+    lookups in one plan (pickup and drop-off) share a single broadcast.
+    """
+    idx = index.cells.select(F.col("cell_x").alias("_ix"), F.col("cell_y").alias("_iy"),
+                             F.col("entries").alias("_ie"))
     if index.broadcastable:
         idx = F.broadcast(idx)
-    keyed = df.withColumn(ki, cell_of(F.col(x), index.scale)).withColumn(kj, cell_of(F.col(y), index.scale))
-    joined = keyed.join(idx, (keyed[ki] == idx[ki + "_"]) & (keyed[kj] == idx[kj + "_"]), "left")
-    return joined.drop(ki, kj, ki + "_", kj + "_")
+    keyed = (df.withColumn("_px", cell_of(F.col(x), index.scale))
+             .withColumn("_py", cell_of(F.col(y), index.scale)))
+    joined = keyed.join(idx, (F.col("_px") == F.col("_ix")) & (F.col("_py") == F.col("_iy")), "left")
+    return joined.drop("_px", "_py", "_ix", "_iy").withColumnRenamed("_ie", out)
 
 
 def holds(e: Column, px: Column, py: Column) -> Column:
