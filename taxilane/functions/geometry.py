@@ -13,15 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Inside higher-order functions a computed expression referenced several
-    times is recomputed at each reference; binding it first avoids that.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def orientation(x1: Column, y1: Column, x2: Column, y2: Column,
                 px: Column, py: Column) -> Column:
     """Twice the signed area of (A, B, P): > 0 when P is left of A->B, 0 when collinear."""
@@ -68,21 +59,3 @@ def inside_rings(rings: Column, px: Column, py: Column) -> Column:
         return (~r["hole"]) & ring_parity(r["edges"], px, py) & ~holes_hit
 
     return ~on_any_ring(rings, px, py) & F.exists(rings, polygon_holds)
-
-
-def segment_distance(e: Column, px: Column, py: Column) -> Column:
-    """Euclidean distance from P to the closed segment ``e``."""
-    x1, y1, x2, y2 = e["x1"], e["y1"], e["x2"], e["y2"]
-    dx, dy = x2 - x1, y2 - y1
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0),
-               ((px - x1) * dx + (py - y1) * dy) / len2))).otherwise(F.lit(0.0))
-    cx, cy = x1 + t * dx, y1 + t * dy
-    return F.sqrt((px - cx) * (px - cx) + (py - cy) * (py - cy))
-
-
-def box_distance(b: Column, px: Column, py: Column) -> Column:
-    """Distance from P to the axis-aligned box ``b`` (minx, miny, maxx, maxy); 0 inside."""
-    ddx = F.greatest(b["minx"] - px, F.lit(0.0), px - b["maxx"])
-    ddy = F.greatest(b["miny"] - py, F.lit(0.0), py - b["maxy"])
-    return F.sqrt(ddx * ddx + ddy * ddy)
