@@ -22,8 +22,8 @@ from taxilane.llm.store import stored
 
 TRAINING_DOCUMENTS = 20_000  # labelled documents that training reads at most, about
 PASSAGE = 128  # bytes, up to the next space
-TOP_PASSAGES = 3
-ORDINARY_BYTES, TOXIC_BYTES = 8192, 1024
+TOP_PASSAGES = 2
+ORDINARY_BYTES, TOXIC_BYTES = 8192, 512
 TELLING_SHARE, TELLING_RATIO, TELLING_WORDS = 0.15, 8, 40
 WORD = r"\p{L}{3,}"
 
