@@ -61,10 +61,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = _sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+            batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
             pa.array([_bands(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-        ], names=["doc_id", "n_shingles", "set_id", "bands"])
+        ], names=["doc_id", "text_key", "n_shingles", "set_id", "bands"])
 
 
 def _bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -168,16 +168,16 @@ def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
 def similar_documents(documents: DataFrame) -> DataFrame:
     """Group documents whose sets of 5-word shingles have a Jaccard similarity of at least 0.8.
 
-    Takes ``documents (doc_id, text, ...)`` and returns ``(doc_id, n_shingles, component_id)``, one
-    row per input row. ``component_id`` is the smallest ``doc_id`` reachable over links.
+    Takes ``documents (doc_id, text, ...)`` and returns ``(doc_id, n_shingles, component_id, text_key)``, one
+    row per input row; ``text_key`` is the ``xxhash64`` of the text. ``component_id`` is the smallest ``doc_id`` reachable over links.
 
     A-Z count as a-z. A text of fewer than five words is one shingle. Null, empty and blank texts
     have no shingle and link with nothing: each is its own component, also where such texts are
     equal. Repeated rows stay and share a component. Rows with a null ``doc_id`` are compared like others
     and get the component of their texts, null if it has no other id. An empty table gives an empty result.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"),
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
+    signed = stored(documents.mapInArrow(_signatures, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"),
                     "signatures")
     sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "sets")
     members = signed.select("set_id", F.explode("bands").alias("band"))
@@ -206,4 +206,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     least = roots.groupBy("root").agg(F.min("first_id").alias("component"))
     of_set = roots.join(least, "root").select("set_id", "component")
     return signed.join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id"),
+        "text_key")
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """Keep one of each group of similar ``documents (doc_id, text, ...)``, that of the smallest id, with all columns.
+
+    Texts without a word are alone in their groups, so all their ids stay. Rows without an id stay if no document with an id
+    is similar; of equal such texts one stays.
+    """
+    grouped = similar_documents(documents)
+    first = (grouped.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_key").alias("text_key"))
+             .union(grouped.where("component_id is null").select("component_id", "text_key").distinct()))
+    first = first.select(F.col("component_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
+    key = F.xxhash64("text")
+    chosen = documents.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (key == F.col("kept_text")), "left_semi")
+    return chosen.withColumn("kept_text", key).dropDuplicates(["doc_id", "kept_text"]).drop("kept_text")

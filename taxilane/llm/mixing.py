@@ -104,10 +104,10 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_sources(documents: DataFrame) -> DataFrame:
+def mix_sources(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """Say how often the mix takes each part of each row of ``documents (doc_id, text, source, ...)``.
 
-    Keeps the rows and their columns and adds ``size`` (words), ``source_size``, ``target`` (words the mix should
+    Keeps the rows and their columns (``text`` only if asked to, which spares it a shuffle) and adds ``size`` (words), ``source_size``, ``target`` (words the mix should
     take from the source), ``taken`` (words it takes from the row, repeats counted) and ``runs``, the parts: ``epoch``,
     ``first_word``, ``words``. Sources weigh 5, 2, 1, repeating in code point order, the null source last, and
     stop at three times their size. The same input gives the same mix.
@@ -117,6 +117,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """
     added = ("size", "source_no", "source_size", "target", "taken", "runs", "lane", "start", "base")
     spark, sized = documents.sparkSession, documents.drop(*added).withColumn("size", count_words(F.col("text")))
+    sized = sized if keep_text else sized.drop("text")
     lane = F.pmod(F.xxhash64("doc_id", F.lit("lane")), 1 + F.floor(F.col("source_size") / LANE_WORDS))
     names = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     names.sort(key=lambda r: (r.source is None, r.source or ""))

@@ -146,3 +146,16 @@ def score_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": np.interp(raw, model.raw, model.score)})
 
     return statistics.select("doc_id", "statistics").mapInPandas(score, "doc_id long, score double")
+
+
+def good_documents(documents: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
+    """Keep the rows of ``documents (text, ...)`` whose score reaches ``least``, with all columns.
+
+    Texts are measured, scored and filtered in one pass. Null and empty texts are scored like others.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = _bin(model.output(_statistics(batch.column("text")))) / CALIBRATION_BINS
+            yield batch.filter(pa.array(np.interp(raw, model.raw, model.score) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)
