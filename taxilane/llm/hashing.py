@@ -7,10 +7,14 @@ combines the hashes of its words. Words are runs of anything but ASCII white spa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE = 5
+PART = 1 << 22  # bytes of texts whose hashes are in memory at a time
 CHUNK = 1 << 20  # bytes hashed at a time, which bounds the memory of the running sums
 
 _rng = np.random.default_rng(20130101)
@@ -44,6 +48,17 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their texts hold about :data:`PART` bytes, or one text if that is longer."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(sizes):
+            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + PART, side="right")))
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; null rows are empty."""
     column = column.cast(pa.large_string()).fill_null("")

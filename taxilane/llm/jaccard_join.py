@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from taxilane.llm.components import connected_components
-from taxilane.llm.hashing import hash_shingles, hash_words, mix, text_buffer
+from taxilane.llm.hashing import hash_shingles, hash_words, in_parts, mix, text_buffer
 from taxilane.llm.store import stored
 
 SIMILARITY_PERCENT = 80
@@ -58,7 +58,7 @@ def _sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         sets = _sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
@@ -75,7 +75,7 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The set of each document, its bitmap, and how many of its shingles share a bit with another one."""
-    for batch in batches:
+    for batch in in_parts(batches):
         sets = _sets(batch.column("text"))
         maps = [_bitmap(s) for s in sets]
         sizes = pa.array([len(s) for s in sets], pa.int64())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilane.llm.hashing import hash_words, text_buffer
+from taxilane.llm.hashing import hash_words, in_parts, text_buffer
 from taxilane.llm.labels import isotonic, training_labels
 from taxilane.llm.store import stored
 
@@ -58,7 +58,7 @@ def _statistics(column: pa.Array) -> np.ndarray:
 def text_statistics(documents: DataFrame) -> DataFrame:
     """``(doc_id, statistics)`` of every text, in the order of :data:`STATISTICS`; null texts count as empty."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(list(_statistics(batch.column("text"))), pa.list_(pa.float64()))],
                 names=["doc_id", "statistics"])
@@ -154,7 +154,7 @@ def good_documents(documents: DataFrame, model: QualityModel, least: float = 0.3
     Texts are measured, scored and filtered in one pass. Null and empty texts are scored like others.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             raw = _bin(model.output(_statistics(batch.column("text")))) / CALIBRATION_BINS
             yield batch.filter(pa.array(np.interp(raw, model.raw, model.score) >= least))
 
