@@ -144,7 +144,8 @@ def mix_sources(documents: DataFrame, keep_text: bool = True) -> DataFrame:
               .withColumn("first_word", F.greatest(F.col("at") * BLOCK - F.col("start"), F.lit(0)))
               .withColumn("words", F.least((F.col("at") + 1) * BLOCK - F.col("start"), "size") - F.col("first_word"))
               .withColumn("block", F.col("base") + F.col("at")))
-    used = (pieces.join(_slots(every, spark), ["source_no", "block"]).groupBy("source_no", "lane", "start")
+    # Slots grow with the corpus, which Spark can't see from their generator: never broadcast them.
+    used = (pieces.join(_slots(every, spark).hint("merge"), ["source_no", "block"]).groupBy("source_no", "lane", "start")
             .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("epoch", "first_word", "words"))).alias("runs")))
     keys = ["source_no", "lane", "start"]
     # Rows without words share their start with the next row, and take nothing.
