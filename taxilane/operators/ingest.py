@@ -1,9 +1,8 @@
 """The ingest: parse, enrich, tag zones, join trips with fares, clean.
 
 Each step is a DataFrame -> DataFrame function, so the whole ingest is one
-logical plan. Catalyst pushes the cleaning predicates that touch one side only
-below the zone lookups and the join, so rejected rides are neither looked up
-nor shuffled.
+logical plan. Cleaning rules that need only trip columns run before the zone
+lookups, so the trips that they reject are neither looked up nor shuffled.
 """
 
 from __future__ import annotations
@@ -59,10 +58,13 @@ GPS_TOLERANCE_KM = 0.5
 OUTSIDE_ZONES = "NA"
 
 
-def parse_trips(raw: DataFrame) -> DataFrame:
-    """Typed trip columns; ``vendor_id`` and ``source_file`` dropped, repeats kept."""
+def parse_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed trip columns; ``vendor_id`` and ``source_file`` dropped, repeats kept.
+
+    Only ``columns`` are read and parsed, if given.
+    """
     cols = []
-    for c in PARSED_TRIP_COLUMNS:
+    for c in columns or PARSED_TRIP_COLUMNS:
         if c in TRIP_INT_COLUMNS:
             cols.append(parse_int(c).alias(c))
         elif c in TRIP_DOUBLE_COLUMNS:
@@ -74,6 +76,11 @@ def parse_trips(raw: DataFrame) -> DataFrame:
     return fence(raw.select(*cols))
 
 
+def parse_ride_keys(raw: DataFrame) -> DataFrame:
+    """The key columns alone of raw trips or fares, parsed."""
+    return fence(raw.select("medallion", "hack_license", parse_timestamp("pickup_datetime").alias("pickup_datetime")))
+
+
 def parse_fares(raw: DataFrame) -> DataFrame:
     """Typed fare columns plus ``taxi_revenue``; ``source_file`` dropped."""
     typed = raw.select(
@@ -138,6 +145,10 @@ def cleaning_rules() -> list[tuple[str, Column]]:
     ]
 
 
+#: Rules that need only columns of the trip.
+TRIP_RULES = {"negotiated_rate", "max_speed", "gps_consistency", "has_passengers", "max_duration", "min_speed"}
+
+
 def passes(rule: Column) -> Column:
     """True only when the rule holds; NULL counts as a failure."""
     return F.coalesce(rule, F.lit(False))
@@ -153,7 +164,12 @@ def clean_rides(rides: DataFrame) -> DataFrame:
 
 def ingest(trip_text: DataFrame, fare_text: DataFrame, index: ZoneIndex, clean: bool = True) -> DataFrame:
     """The whole ingest from raw text rows to the 27-column rides table."""
-    rides = join_trips_fares(enrich_trips(parse_trips(trip_text), index), parse_fares(fare_text))
+    trips = add_trip_measures(parse_trips(trip_text))
+    if clean:
+        for name, rule in cleaning_rules():
+            if name in TRIP_RULES:
+                trips = trips.where(rule)
+    rides = join_trips_fares(assign_zones(trips, index), parse_fares(fare_text))
     return clean_rides(rides) if clean else rides
 
 

@@ -57,6 +57,10 @@ def stats_by_rate_code(rides: DataFrame) -> DataFrame:
     return rides.groupBy("rate_code").agg(F.count(F.lit(1)).alias("count"))
 
 
+def stats_by_payment_type(rides: DataFrame) -> DataFrame:
+    return ride_profile(rides, ["payment_type"])
+
+
 def stats_by_pickup_borough(rides: DataFrame) -> DataFrame:
     return ride_profile(rides, ["pickup_borough"])
 
@@ -152,10 +156,9 @@ def top_drivers(totals: DataFrame, k: int = 100) -> DataFrame:
 
 def top_medallions(totals: DataFrame, k: int = 100) -> DataFrame:
     """Vehicles ranked by distance covered; a global top-k (partial per partition)."""
-    ranked = top_by_metrics(totals, "medallion", ["total_distance_km"], k)
-    counts = totals.select("medallion", "count")
-    return (ranked.join(counts, "medallion")
-            .select("rank", "medallion", F.col("value").alias("total_distance_km"), "count"))
+    w = Window.partitionBy(F.lit(1)).orderBy(F.col("total_distance_km").desc(), F.col("medallion").asc())
+    first = totals.where("total_distance_km is not null").orderBy(F.desc("total_distance_km"), "medallion").limit(k)
+    return first.select(F.row_number().over(w).alias("rank"), "medallion", "total_distance_km", "count")
 
 
 def longest_duration_bins(duration_profile: DataFrame, n: int = 5) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilane.functions import geometry as G
+from taxilane.session import shared_dir
 
 DEFAULT_BITS = 9
 # A broadcast index may hold at most this many cells and edge references.
@@ -183,6 +184,7 @@ def build_zone_index(zones: DataFrame, priority: DataFrame, label: str, bits: in
              .agg(F.sort_array(F.collect_list(F.struct("priority", "feature_pos", "label", "mixed", "rings")))
                   .alias("entries")))
 
+    shared_dir(index.sparkSession)
     index = index.checkpoint(eager=True)
     bands.unpersist()
     mixed.unpersist()

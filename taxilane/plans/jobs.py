@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +107,10 @@ def run_reports(spark: SparkSession, rides_path: str, out_root: str, parallelism
     return spark.read.parquet(f"{root}/_report_rows")
 
 
-def _decimal_text(col: str):
-    return F.regexp_replace(F.format_string("%.15f", F.col(col)), r"(\.[0-9]*?)0+$|\.$", "$1")
+def _formula(seconds: float, km: float, constant: float) -> str:
+    """The fitted formula with its numbers in full, without exponents."""
+    a, b, c = (format(Decimal(repr(x)), "f") for x in (seconds, km, constant))
+    return f"{a} * seconds + {b} * km + {c}"
 
 
 def run_fare_models(spark: SparkSession, rides_path: str, out_root: str,
@@ -139,29 +142,22 @@ def run_fare_models(spark: SparkSession, rides_path: str, out_root: str,
         pipeline = Pipeline(stages=[
             RFormula(formula="cost ~ duration + distance"),
             LinearRegression(solver="normal", regParam=0.0, elasticNetParam=0.0)])
-        try:
-            model = pipeline.fit(train)
-        except Exception:  # a singular or empty training side has no unique fit
-            rows.append((code, None, None))
+        if train.isEmpty():
+            rows.append((code, None, None, None))
             continue
+        model = pipeline.fit(train)
         model.write().overwrite().save(f"{root}/models/rate_code={code}")
         (model.transform(test).select("cost", "duration", "distance", "features", "label", "prediction")
          .write.mode("overwrite").parquet(f"{root}/predictions/rate_code={code}"))
         lr = model.stages[-1]
-        rows.append((code, float(lr.intercept), [float(v) for v in lr.coefficients]))
+        coeffs = [float(v) for v in lr.coefficients]
+        rows.append((code, _formula(*coeffs, float(lr.intercept)), float(lr.intercept), coeffs))
 
-    coefs = spark.createDataFrame(rows, "rateCode int, intercept double, coeffs array<double>")
+    coefs = spark.createDataFrame(rows, "rateCode int, formula string, intercept double, coeffs array<double>")
     mse = (spark.read.parquet(f"{root}/predictions").groupBy(F.col("rate_code").alias("rateCode"))
            .agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))) \
-        if any(r[1] is not None for r in rows) else spark.createDataFrame([], "rateCode int, mse double")
-    summary = (coefs.join(mse, "rateCode", "left")
-               .withColumn("_a", F.col("coeffs")[0]).withColumn("_b", F.col("coeffs")[1]))
-    summary = summary.select(
-        "rateCode", "mse",
-        F.when(F.col("intercept").isNotNull(), F.concat(
-            _decimal_text("_a"), F.lit(" * seconds + "), _decimal_text("_b"), F.lit(" * km + "),
-            _decimal_text("intercept"))).alias("formula"),
-        "intercept", "coeffs")
+        if any(r[2] is not None for r in rows) else spark.createDataFrame([], "rateCode int, mse double")
+    summary = coefs.join(mse, "rateCode", "left").select("rateCode", "mse", "formula", "intercept", "coeffs")
     summary.write.mode("overwrite").parquet(f"{root}/summary")
     return spark.read.parquet(f"{root}/summary")
 

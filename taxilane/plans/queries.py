@@ -57,6 +57,9 @@ def rides(spark: SparkSession, data_dir: str, clean: bool = True) -> DataFrame:
     return spark.read.parquet(rides_path(spark, data_dir, clean))
 
 
+POINTS = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+
+
 # ---- ingest -----------------------------------------------------------------
 
 def parse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = I.assign_zones(I.parse_trips(trip_text(spark, data_dir)), borough_index(spark, data_dir))
+    trips = I.assign_zones(I.parse_trips(trip_text(spark, data_dir), [*I.RIDE_KEY, *POINTS]), borough_index(spark, data_dir))
     return trips.select(*I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude",
                         "dropoff_latitude", "pickup_borough", "dropoff_borough")
 
@@ -96,11 +99,11 @@ def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_ride_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.unmatched_ride_keys(parse_trips(spark, data_dir), parse_fares(spark, data_dir))
+    return I.unmatched_ride_keys(I.parse_ride_keys(trip_text(spark, data_dir)), I.parse_ride_keys(fare_text(spark, data_dir)))
 
 
 def duplicate_ride_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.duplicate_ride_keys(parse_trips(spark, data_dir), parse_fares(spark, data_dir))
+    return I.duplicate_ride_keys(I.parse_ride_keys(trip_text(spark, data_dir)), I.parse_ride_keys(fare_text(spark, data_dir)))
 
 
 def cleaning_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +134,11 @@ def stats_by_rate_code(spark, data_dir):
     return R.stats_by_rate_code(rides(spark, data_dir))
 
 
+def stats_by_payment_type(spark, data_dir):
+    """Ride profile per payment type, exactly as the fare records write it."""
+    return R.stats_by_payment_type(rides(spark, data_dir))
+
+
 def stats_by_pickup_borough(spark, data_dir):
     return R.stats_by_pickup_borough(rides(spark, data_dir))
 
@@ -237,6 +245,11 @@ def wait_times_by_borough(spark, data_dir):
     return T.wait_times_by_borough(T.ride_gaps(rides(spark, data_dir)))
 
 
+def ride_gap_histogram(spark, data_dir):
+    """Waits for the next ride in five-minute bins, the distribution behind the mean wait times."""
+    return T.ride_gap_histogram(T.ride_gaps(rides(spark, data_dir)))
+
+
 # ---- models -------------------------------------------------------------------
 
 def fare_training_set(spark, data_dir):
@@ -301,8 +314,7 @@ def _geofences(spark, data_dir):
 
 
 def _pickups(spark, data_dir):
-    return I.parse_trips(trip_text(spark, data_dir)).select(
-        *I.RIDE_KEY, "pickup_longitude", "pickup_latitude")
+    return I.parse_trips(trip_text(spark, data_dir), [*I.RIDE_KEY, *POINTS[:2]])
 
 
 _OUTLINES: dict[tuple, list] = {}
@@ -343,8 +355,7 @@ def spatial_join_distance(spark, data_dir):
 
 def spatial_join_crosses(spark, data_dir):
     zones = scan_geojson_zones(spark, data_dir)
-    trips = I.parse_trips(trip_text(spark, data_dir)).select(
-        *I.RIDE_KEY, "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+    trips = I.parse_trips(trip_text(spark, data_dir), [*I.RIDE_KEY, *POINTS])
     pairs = S.crossing_pairs(trips, zones, "pickup_longitude", "pickup_latitude",
                              "dropoff_longitude", "dropoff_latitude", borough_outlines(spark, data_dir))
     labels = F.broadcast(zones.select("feature_pos", "borough"))
