@@ -34,7 +34,7 @@ from taxilane.llm.store import stored
 SIMILARITY_PERCENT = 80
 BANDS, ROWS = 30, 5
 WORDS = 32  # 64-bit words of a token bitmap
-LEAF, BRANCH = 4, 16  # documents below a leaf, leaves below a branch
+LEAF, BRANCH = 16, 16  # documents below a leaf, leaves below a branch
 MAP = [f"w{i}" for i in range(WORDS)]
 BROADCAST_IDS = 2_000_000  # ids of at most 16 bytes each; larger tables are joined by a shuffle
 
@@ -130,6 +130,25 @@ def _gathered(below: DataFrame, *by: str) -> DataFrame:
         *[F.bit_or(w).alias(w) for w in MAP])
 
 
+def _compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last step down: of two leaves, the pairs of documents whose largest possible overlap reaches the threshold."""
+    def leaf(docs: pa.StructScalar) -> tuple[np.ndarray, ...]:
+        rows = docs.values
+        bitmaps = rows.field("bitmap").flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(rows), WORDS)
+        return (*(rows.field(c).to_numpy(zero_copy_only=False) for c in ("set_id", "low", "excess")), bitmaps)
+
+    for batch in batches:
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for left, right in zip(batch.column("a_docs"), batch.column("b_docs")):
+            (ids, sizes, excess, maps), (other_ids, other_sizes, other_excess, other_maps) = leaf(left), leaf(right)
+            common = np.bitwise_count(maps[:, None] & other_maps[None]).sum(axis=2, dtype=np.int64)
+            overlap = np.minimum(common + np.minimum.outer(excess, other_excess), np.minimum.outer(sizes, other_sizes))
+            a, b = np.nonzero(_reaches(overlap, np.add.outer(sizes, other_sizes)))
+            found.append(np.sort([ids[a], other_ids[b]], axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+
 def _traverse(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of documents that the trees below ``members (band, set_id, part)`` cannot rule out.
 
@@ -146,13 +165,12 @@ def _traverse(members: DataFrame, nodes: DataFrame) -> DataFrame:
     apart = "(a_part is null or b_part is null or a_part != b_part)"
     pairs = _possible(_sided(branches, "a", "band").join(_sided(branches, "b", "band"), "band")
                       .where("a_branch <= b_branch").where(apart)).select("band", "a_branch", "b_branch")
-    for above, level, below in (("branch", "leaf", leaves), ("leaf", "set_id", docs.drop("branch"))):
-        pairs = _possible(pairs.join(_sided(below, "a", "band"), ["band", f"a_{above}"])
-                          .join(_sided(below, "b", "band"), ["band", f"b_{above}"])
-                          .where(f"a_{above} != b_{above} or a_{level} <= b_{level}").where(apart)
-                          ).select("band", f"a_{level}", f"b_{level}")
-    return (pairs.select(F.least("a_set_id", "b_set_id").alias("a"), F.greatest("a_set_id", "b_set_id").alias("b"))
-            .where("a < b").distinct())
+    pairs = _possible(pairs.join(_sided(leaves, "a", "band"), ["band", "a_branch"]).join(_sided(leaves, "b", "band"), ["band", "b_branch"])
+                      .where("a_branch != b_branch or a_leaf <= b_leaf").where(apart)).select("band", "a_leaf", "b_leaf")
+    filled = docs.groupBy("band", "leaf").agg(F.collect_list(F.struct(
+        "set_id", "low", "excess", F.array(*MAP).alias("bitmap"))).alias("docs"))
+    both = pairs.join(_sided(filled, "a", "band"), ["band", "a_leaf"]).join(_sided(filled, "b", "band"), ["band", "b_leaf"])
+    return both.select("a_docs", "b_docs").mapInArrow(_compare_leaves, "a long, b long").distinct()
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
