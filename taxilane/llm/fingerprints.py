@@ -127,13 +127,16 @@ def text_fingerprint(text: pd.Series) -> pd.Series:
     return pd.Series(fingerprints([t or "" for t in text]), dtype=object)
 
 
+def likeness(a: list[str], b: list[str]) -> np.ndarray:
+    """Share of equal slots of each two fingerprints: about the share of phrases that the texts have in common."""
+    x, y = (np.frombuffer(bytes.fromhex("".join(s)), dtype=">u2").reshape(len(s), SLOTS) for s in (a, b))
+    return (x == y).mean(axis=1)
+
+
 @F.pandas_udf(DoubleType())
 def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal slots of two fingerprints: about the share of phrases that the texts have in common."""
-    if not len(a):
-        return pd.Series([], dtype=float)
-    x, y = (np.frombuffer(bytes.fromhex("".join(s)), dtype=">u2").reshape(len(s), SLOTS) for s in (a, b))
-    return pd.Series((x == y).mean(axis=1))
+    """The likeness of two columns of fingerprints, 0 to 1."""
+    return pd.Series(likeness(list(a), list(b)), dtype=float)
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
