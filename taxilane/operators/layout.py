@@ -1,8 +1,8 @@
 """Physical-layout helpers shared by the operators.
 
-* :func:`spread` - give CPU-heavy per-row work enough partitions. Large inputs
-  already arrive in many splits and pass through untouched; only an input
-  with fewer partitions than the cluster has task slots is redistributed.
+* :func:`spread` - give CPU-heavy per-row work enough partitions. Only an input of a
+  few splits (some GB at most) is redistributed over the task slots; larger ones pass through
+  untouched, however many slots there are.
 * :func:`fence` - evaluate a projection exactly once. Catalyst pushes filters
   below projections by inlining the projected expressions, so a filter on a
   parsed or computed column re-evaluates the parse (or the zone lookup) that
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+FEW_PARTITIONS = 32  # about 4 GB at Spark's usual split size
+
+
 def spread(df: DataFrame) -> DataFrame:
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(slots) if df.rdd.getNumPartitions() < min(slots, FEW_PARTITIONS) else df
 
 
 def fence(df: DataFrame) -> DataFrame:

@@ -32,10 +32,10 @@ _INDEX_CACHE: dict[tuple, Z.ZoneIndex] = {}
 
 
 def zone_index(spark: SparkSession, zones_path: str, bits: int = Z.DEFAULT_BITS) -> Z.ZoneIndex:
-    """The borough index of a zone table, built once per session and path."""
-    key = (id(spark.sparkContext), zones_path, bits)
+    """The borough index of a zone table, built once per session and set of files."""
+    zones = geojson.scan_geojson_zones(spark, zones_path)
+    key = (id(spark.sparkContext), *sorted(zones.inputFiles()), bits)
     if key not in _INDEX_CACHE:
-        zones = geojson.scan_geojson_zones(spark, zones_path)
         _INDEX_CACHE[key] = Z.build_zone_index(zones, Z.zone_priority(zones), "borough", bits)
     return _INDEX_CACHE[key]
 

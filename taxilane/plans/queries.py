@@ -3,7 +3,7 @@
 A data folder holds the raw tables as Parquet: ``trip_records``,
 ``fare_records``, ``borough_zones`` and ``geofences``. Queries downstream of
 the ingest read the rides table, which is ingested from the folder once per
-session and written under the session's shared folder, as the ingest job
+session, and again when the folder's files change, and written under the session's shared folder, as the ingest job
 would; report queries then scan only the columns they use.
 """
 
@@ -42,9 +42,17 @@ def borough_index(spark: SparkSession, data_dir: str) -> Z.ZoneIndex:
     return jobs.zone_index(spark, table_path(data_dir, "borough_zones"))
 
 
+def _input_key(spark: SparkSession, data_dir: str, *more) -> tuple:
+    """Identifies the session and the files of the raw tables."""
+    files = [f for read, name in ((raw.read_trip_records, "trip_records"), (raw.read_fare_records, "fare_records"),
+                                  (geojson.read_feature_table, "borough_zones"))
+             for f in read(spark, table_path(data_dir, name)).inputFiles()]
+    return (id(spark.sparkContext), hash(tuple(sorted(files))), *more)
+
+
 def rides_path(spark: SparkSession, data_dir: str, clean: bool = True) -> str:
-    """Path of the rides table ingested from ``data_dir`` (written on first use)."""
-    key = (id(spark.sparkContext), data_dir, clean)
+    """Path of the rides table ingested from ``data_dir``, written on first use and when the files there change."""
+    key = _input_key(spark, data_dir, clean)
     if key not in _RIDES:
         out = fresh_path(spark, "rides" if clean else "rides-unfiltered")
         jobs.run_ingest(spark, table_path(data_dir, "trip_records"), table_path(data_dir, "fare_records"),
@@ -90,7 +98,7 @@ def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_path(spark, "rides")
     jobs.run_ingest(spark, table_path(data_dir, "trip_records"), table_path(data_dir, "fare_records"),
                     table_path(data_dir, "borough_zones"), out, clean=True)
-    _RIDES.setdefault((id(spark.sparkContext), data_dir, True), out)
+    _RIDES.setdefault(_input_key(spark, data_dir, True), out)
     return spark.read.parquet(out)
 
 
@@ -280,7 +288,7 @@ def regression_mse(spark, data_dir):
 
 
 def _fare_job_root(spark, data_dir):
-    key = (id(spark.sparkContext), data_dir, "fare")
+    key = _input_key(spark, data_dir, "fare")
     if key not in _JOB_OUTPUT:
         root = fresh_path(spark, "fare-models")
         jobs.run_fare_models(spark, rides_path(spark, data_dir), root)
@@ -322,9 +330,10 @@ _OUTLINES: dict[tuple, list] = {}
 
 def borough_outlines(spark, data_dir):
     """Outline edge arrays of the borough zones, loaded once per session and folder."""
-    key = (id(spark.sparkContext), data_dir)
+    zones = scan_geojson_zones(spark, data_dir)
+    key = (id(spark.sparkContext), *sorted(zones.inputFiles()))
     if key not in _OUTLINES:
-        _OUTLINES[key] = S.load_outlines(scan_geojson_zones(spark, data_dir))
+        _OUTLINES[key] = S.load_outlines(zones)
     return _OUTLINES[key]
 
 
@@ -375,9 +384,9 @@ def spatial_join_overlaps(spark, data_dir):
 
 
 def geofence_index(spark, data_dir) -> Z.ZoneIndex:
-    key = (id(spark.sparkContext), data_dir, "geofences")
+    fences = _geofences(spark, data_dir)
+    key = (id(spark.sparkContext), *sorted(fences.inputFiles()))
     if key not in _INDEXES:
-        fences = _geofences(spark, data_dir)
         order = fences.select("feature_pos", (F.col("feature_pos") + 1).alias("priority"), "name")
         _INDEXES[key] = Z.build_zone_index(fences, order, "name")
     return _INDEXES[key]

@@ -8,6 +8,10 @@ The same declared schemas serve the Parquet copies of those files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -65,23 +69,40 @@ def _conform(df: DataFrame, columns: list[str], source_file: bool) -> DataFrame:
     return df.select(*cols)
 
 
-# Quoted values may span lines; quotes inside values are doubled (RFC 4180).
-CSV_OPTIONS = {"header": "true", "inferSchema": "false", "multiLine": "true", "escape": '"'}
+# Quotes inside values are doubled (RFC 4180).
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+
+def _read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool) -> DataFrame:
+    """All files below ``path``, each read by its own header, as text ``columns``.
+
+    Files are read together where their headers agree. One small job a file reads its header.
+    """
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
 
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(trim_column_names(spark.read.options(**CSV_OPTIONS).csv(file)).columns)
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(8) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            groups.setdefault(names, []).append(file)
+    parts = [_conform(spark.read.schema(text_schema(list(names))).options(**options).csv(group), columns, source_file=True)
+             for names, group in groups.items() if names]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], text_schema(columns)))
 
 
-def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Trip CSV files (a glob or folder) with a header, as the declared text schema.
 
-    Nothing is inferred: every value stays text. Header names are trimmed, a
-    missing ``vendor_id`` reads as NULL, and ``source_file`` is the file name.
+    Nothing is inferred: every value stays text. Header names are trimmed, files may order their columns differently, a
+    missing ``vendor_id`` reads as NULL, and ``source_file`` is the file name. Large files are
+    read by many tasks; ``multi_line`` is for files with line ends inside quoted values, which take one task each.
     """
-    return _conform(trim_column_names(_read_csv(spark, path)), TRIP_TEXT_COLUMNS, source_file=True)
+    return _read_csv(spark, path, TRIP_TEXT_COLUMNS, multi_line)
 
 
-def read_fare_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Fare CSV files with a header whose names may carry stray spaces."""
-    return _conform(trim_column_names(_read_csv(spark, path)), FARE_TEXT_COLUMNS, source_file=True)
+def read_fare_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Fare CSV files with a header whose names may carry stray spaces; as :func:`read_trip_csv`."""
+    return _read_csv(spark, path, FARE_TEXT_COLUMNS, multi_line)

@@ -39,3 +39,28 @@ def test_csv_readers_trim_headers_and_accept_missing_vendor(spark, tmp_path):
     assert row["trip_time_in_secs"] == 600 and row["store_and_fwd_flag"] == "N, with comma"
     assert t.first()["vendor_id"] is None and t.first()["source_file"] == "trip_data_1.csv"
     assert I.parse_fares(f).first()["taxi_revenue"] == 12.0
+
+
+def test_csv_files_with_different_headers(spark, tmp_path):
+    names = [c for c in raw.TRIP_TEXT_COLUMNS if c != "source_file"]
+    for i, columns in enumerate([names, [c for c in names if c != "vendor_id"], names[::-1]]):
+        rows = [",".join(f"{c}-{i}-{k}" for c in columns) for k in range(3)]
+        (tmp_path / f"trip data_{i}.csv").write_text("\n".join([", ".join(columns), *rows]) + "\n")
+    got = raw.read_trip_csv(spark, str(tmp_path)).collect()
+    assert len(got) == 9
+    for row in got:
+        i = row.source_file.split("_")[1][0]
+        assert all(row[c].startswith(f"{c}-{i}-") for c in names if c != "vendor_id")
+        assert row.vendor_id is None if i == "1" else row.vendor_id.startswith(f"vendor_id-{i}-")
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    path = tmp_path / "fares.csv"
+    path.write_text("medallion, fare_amount\n" + "M,5.0\n" * 50_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        fares = raw.read_fare_csv(spark, str(path))
+        assert fares.rdd.getNumPartitions() >= 5 and fares.where("fare_amount = '5.0'").count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
