@@ -1,20 +1,12 @@
-"""Intermediate tables in the cluster's shared folder, and column checks shared by the operators."""
+"""Tables that the corpus operators read and write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilane.session import fresh_path
+from taxilane.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and return the written table.
-
-    Later steps read the files, so a lost executor costs a re-read, not a recomputation.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
