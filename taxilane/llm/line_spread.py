@@ -39,7 +39,8 @@ def spread_lines(documents: DataFrame, site: str) -> DataFrame:
     """
     lines = documents.where(F.col(site).isNotNull()).select(F.col(site).cast("string").alias("site"), F.explode(_long_lines("text")).alias("line"))
     # A line of so many sites occurs at least as often. Counting rows first spares unique lines a sketch.
-    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SITES).select("line")
+    # They are written first: Spark can split a very common line's rows in the join only if nothing is aggregated there.
+    frequent = stored(lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SITES).select("line"), "frequent-lines")
     repeated = stored(lines.join(frequent, "line", "left_semi"), "repeated-lines")
     sketched = stored(repeated.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")), "line-sites")
     doubtful = F.abs(F.col("sites") - LEAST_SITES) <= F.greatest(F.lit(1), F.lit(DOUBT * LEAST_SITES))
