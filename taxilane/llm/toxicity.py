@@ -1,19 +1,22 @@
-"""Find toxic documents by how well their passages compress with toxic and with ordinary text.
+"""Find toxic documents by words, and starts of words, that toxic texts use far more than ordinary ones.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what sets toxic text apart from
-it. A passage is compressed with the ordinary dictionary alone and with both together. The bytes that
-the toxic one saves are the passage's distance; a document is judged by its most telling passages,
-so a long text with one abusive paragraph is found like a short one.
+Abuse takes many forms of few stems, each form rare by itself. So every start of every word is counted in
+labelled texts, and of each family of starts the most telling one is kept, however few texts use it. A
+document is judged by all uses of these starts, whatever its length: one use of a stem that ordinary
+texts know too says little, three say much.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
+from math import log
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,111 +24,108 @@ from taxilane.llm.labels import isotonic, training_labels
 from taxilane.llm.store import stored
 
 TRAINING_DOCUMENTS = 20_000  # labelled documents that training reads at most, about
-PASSAGE = 128  # bytes, up to the next space
-TOP_PASSAGES = 2
-ORDINARY_BYTES, TOXIC_BYTES = 8192, 512
-TELLING_SHARE, TELLING_RATIO, TELLING_WORDS = 0.15, 8, 40
-WORD = r"\p{L}{3,}"
+SHORTEST_START = 4  # letters; whole words may have three
+MOST_USES = 3  # of one start in one text; more say nothing new
+TELLING_RATIO = 8
+TELLING_EVIDENCE = 20  # log-likelihood ratio, in texts; chance reaches it for one start in 100,000
+COUNTED_AT_ONCE = 200_000  # starts that a task holds before it passes their counts on
+WORD = re.compile(r"[^\W\d_]{3,}")
 
 
 @dataclass(frozen=True)
-class CompressionModel:
-    """Dictionaries of ordinary and toxic text, and the calibration of saved bytes to a probability."""
-
-    ordinary: bytes
-    toxic: bytes
-    saved: tuple[float, ...] = (0.0,)
-    score: tuple[float, ...] = (0.5,)
-
-
-def passages(text: str) -> list[bytes]:
-    """Cut a text into pieces of :data:`PASSAGE` bytes, up to the next space; A-Z as a-z."""
-    data, out, at = text.encode("utf-8", "replace").lower(), [], 0
-    while at < len(data):
-        end = data.find(b" ", at + PASSAGE, at + 4 * PASSAGE)
-        end = end if end >= 0 else min(len(data), at + 4 * PASSAGE)
-        out.append(data[at:end])
-        at = end
-    return out
+class ToxicityModel:
+    """Weights of telling starts of words, and the calibration of their sum to a probability.
 
+    A start that ends with a blank is a whole word.
+    """
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=4, strategy=zstandard.STRATEGY_GREEDY,
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_checksum=False, write_dict_id=False)
-    words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    words.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
+    weights: dict[str, float] = field(default_factory=dict)
+    evidence: tuple[float, ...] = (0.0,)
+    score: tuple[float, ...] = (0.5,)
 
 
-def _saved_bytes(texts: pd.Series, ordinary: zstandard.ZstdCompressor, both: zstandard.ZstdCompressor) -> np.ndarray:
-    out = np.zeros(len(texts))
-    for i, text in enumerate(texts):
-        saved = sorted((len(ordinary.compress(p)) - len(both.compress(p)) for p in passages(text or "")), reverse=True)
-        out[i] = sum(saved[:TOP_PASSAGES]) / TOP_PASSAGES
-    return out
+def word_starts(word: str) -> list[str]:
+    """All starts of a word from :data:`SHORTEST_START` letters on, then the word itself with a blank."""
+    return [word[:n] for n in range(SHORTEST_START, len(word) + 1)] + [word + " "]
 
 
-def score_toxicity(documents: DataFrame, model: CompressionModel) -> DataFrame:
-    """Return ``(doc_id, saved_bytes, score)`` per row of ``documents (doc_id, text, ...)``.
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Return ``(doc_id, evidence, score)`` per row of ``documents (doc_id, text, ...)``.
 
-    ``score`` is the probability of the toxic label. Null and empty texts save nothing and get the
-    score of text without any toxic passage. Other columns are ignored; repeated rows score alike.
+    ``score`` is the probability of the toxic label. Null and empty texts hold no evidence and get the
+    score of text without any telling word. Other columns are ignored; repeated rows score alike.
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ordinary, both = _compressor(model.ordinary), _compressor(model.toxic + model.ordinary)
+        @lru_cache(maxsize=COUNTED_AT_ONCE)
+        def telling(word: str) -> str | None:
+            return next((s for s in word_starts(word) if s in model.weights), None)
+
         for batch in batches:
-            saved = _saved_bytes(batch.text, ordinary, both)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "saved_bytes": saved, "score": np.interp(saved, model.saved, model.score)})
+            evidence = np.zeros(len(batch))
+            for i, text in enumerate(batch.text):
+                uses = Counter(map(telling, WORD.findall((text or "").lower())))
+                evidence[i] = sum(model.weights[s] * min(n, MOST_USES) for s, n in uses.items() if s)
+            yield pd.DataFrame({"doc_id": batch.doc_id, "evidence": evidence, "score": np.interp(evidence, model.evidence, model.score)})
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        score, "doc_id long, saved_bytes double, score double")
-
-
-def _dictionary(size: int, samples: list[bytes]) -> bytes:
-    """Train a dictionary; too few samples for the trainer are used as they are."""
-    try:
-        return zstandard.train_dictionary(size, samples).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[:size] or b"        "
-
-
-def train_toxicity(documents: DataFrame, labels: DataFrame) -> CompressionModel:
+        score, "doc_id long, evidence double, score double")
+
+
+def _count_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Uses of every start of a word in toxic and in ordinary texts, in parts that are still to be summed."""
+    def counted() -> pd.DataFrame:
+        return pd.DataFrame([(s, uses[1][s], uses[0][s]) for s in uses[0].keys() | uses[1].keys()], columns=["start", "toxic", "ordinary"])
+
+    uses = Counter(), Counter()
+    for batch in batches:
+        for text, label in zip(batch.text, batch.label):
+            own: Counter[str] = Counter()
+            for word, n in Counter(WORD.findall(text.lower())).items():
+                for start in word_starts(word):
+                    own[start] += n
+            uses[int(label)].update({s: min(n, MOST_USES) for s, n in own.items()})
+            if len(uses[0]) + len(uses[1]) >= COUNTED_AT_ONCE:
+                yield counted()
+                uses = Counter(), Counter()
+    yield counted()
+
+
+def _telling_starts(learned: DataFrame) -> dict[str, float]:
+    """Weights of the starts that are much more frequent in toxic texts, one of each family."""
+    sizes = {r.label: MOST_USES * r["count"] for r in learned.groupBy("label").count().collect()}
+    toxic, ordinary = sizes.get(1.0, 0), sizes.get(0.0, 0)
+    if not toxic or not ordinary:
+        return {}
+    counts = (learned.select("text", "label").mapInPandas(_count_starts, "start string, toxic long, ordinary long")
+              .groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    expected = (F.col("toxic") + F.col("ordinary")) / (toxic + ordinary)
+    evidence = sum((F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * expected))).otherwise(0.0)
+                    for c, n in (("toxic", toxic), ("ordinary", ordinary))), F.lit(0.0)) * 2 / MOST_USES
+    found = (counts.where(F.col("toxic") * ordinary >= TELLING_RATIO * F.col("ordinary") * toxic)
+             .withColumn("evidence", F.round(evidence, 6)).where(F.col("evidence") >= TELLING_EVIDENCE).collect())
+    weights: dict[str, float] = {}
+    shorter: set[str] = set()  # starts of the chosen ones
+    for row in sorted(found, key=lambda r: (-r.evidence, -len(r.start), r.start)):
+        own = {row.start[:n] for n in range(1, len(row.start) + 1)}
+        if row.start not in shorter and not own & weights.keys():
+            weights[row.start] = log((row.toxic + 0.5) / toxic * ordinary / (row.ordinary + 0.5))
+            shorter |= own
+    return weights
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``documents (doc_id, text)`` with ``labels (doc_id, toxic)`` of 0 or 1.
 
     Reads about :data:`TRAINING_DOCUMENTS` labelled documents at most; texts with the same opening
-    count once, so that copies don't pass for evidence. Three quarters of them make the dictionaries:
-    the ordinary one from passages of ordinary texts, the toxic one from the words that at
-    least 15 % of toxic texts use, eight times as often as ordinary ones. The last quarter calibrates
-    the saved bytes. Without usable labels every document scores 0.5.
+    count once, so that copies don't pass for evidence. Three quarters of them give the telling starts
+    of words, the last quarter calibrates their sum. Without usable labels every document scores 0.5.
     """
     chosen = training_labels(labels, "toxic", TRAINING_DOCUMENTS, F.lit(True))
     texts = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                    .join(F.broadcast(chosen), "doc_id").where("text is not null")
                    .withColumn("opening", F.substring("text", 1, 200)).dropDuplicates(["opening"]).drop("opening")
                    .withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0), "toxicity-texts")
-    learned = texts.where("not calibrates")
-    sizes = {r.label: r["count"] for r in learned.groupBy("label").count().collect()}
-    toxic, ordinary = sizes.get(1.0, 0), sizes.get(0.0, 0)
-    used = learned.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"), 1))).alias("word"))
-    share, other = F.sum("label") / max(toxic, 1), F.sum(1 - F.col("label")) / max(ordinary, 1)
-    telling = (used.groupBy("word").agg(share.alias("share"), other.alias("other"))
-               .where((F.col("share") >= TELLING_SHARE) & (F.col("share") >= TELLING_RATIO * F.col("other")))
-               .orderBy(F.desc("share"), "word").limit(TELLING_WORDS))
-    words = [r.word for r in telling.collect()]
-    # Each word stands in many neighbourhoods, as it does in texts.
-    order = np.random.default_rng(1)
-    toxic_samples = [(" " + " ".join(order.permutation(words)[:4]) + " ").encode() for _ in range(200 * min(len(words), 20))]
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"passage": [p for text in batch.text for p in passages(text)]})
-
-    pieces = learned.where("label = 0").select("text").mapInPandas(cut, "passage binary")
-    ordinary_samples = [bytes(r.passage) for r in pieces.orderBy(F.xxhash64("passage")).limit(TRAINING_DOCUMENTS).collect()]
-    model = CompressionModel(_dictionary(ORDINARY_BYTES, ordinary_samples), _dictionary(TOXIC_BYTES, toxic_samples))
-    known = score_toxicity(texts.where("calibrates"), model).join(F.broadcast(chosen), "doc_id").select("saved_bytes", "label").toPandas()
-    saved, score = isotonic(known.saved_bytes.to_numpy(), known.label.to_numpy())
-    return CompressionModel(model.ordinary, model.toxic, tuple(saved), tuple(score))
-
-
+    model = ToxicityModel(_telling_starts(texts.where("not calibrates")))
+    known = score_toxicity(texts.where("calibrates"), model).join(F.broadcast(chosen), "doc_id").select("evidence", "label").toPandas()
+    evidence, score = isotonic(known.evidence.to_numpy(), known.label.to_numpy())
+    return ToxicityModel(model.weights, tuple(evidence), tuple(score))

@@ -167,6 +167,17 @@ def test_classifiers_tell_made_up_classes_apart(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(blank, toxicity.train_toxicity(docs, labels.limit(0))).collect())
 
 
+def test_toxic_texts_are_found_by_the_stem_of_many_rare_words(spark):
+    # Made-up insults: odd ids use three of 60 forms of one stem, so every form is rare. Others may hold one.
+    draw = random.Random(5)
+    forms = [f"grumpf{a}{b}" for a in ("ol", "ar", "ish", "et", "un", "ow") for b in ("ing", "ed", "er", "est", "ly", "s", "y", "en", "ard", "ock")]
+    rows = [(i, prose(i, 80) + " " + " ".join(draw.sample(forms, 3 if i % 2 else i % 20 == 0)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(docs, docs.where("doc_id < 300"))
+    scores = toxicity.score_toxicity(docs.where("doc_id >= 300"), model)
+    assert scores.where("(score >= 0.3) != (doc_id % 2 = 1)").count() == 0
+
+
 def test_isotonic_rises():
     x, y = isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]))
     assert (np.diff(y) >= 0).all() and (np.diff(x) >= 0).all()
