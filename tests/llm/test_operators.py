@@ -92,6 +92,18 @@ def test_spread_lines_go_from_pages_but_not_from_copies(spark):
     assert got[9].text == notice and got[10].text is None and got[11].text == ""
 
 
+def test_long_shared_passages_go_from_short_pages_and_copied_documents_stay(spark):
+    passage = "\n".join(prose(100 + i, 20) for i in range(3))
+    copied = [prose(200 + i, 12) for i in range(6)]
+    edited = ["\n".join(prose(300 + i, 12) if n == i else line for n, line in enumerate(copied)) for i in range(6)]
+    pages = [prose(i, 10) + "\n" + passage if i % 2 else passage + "\n" + prose(i, 10) for i in range(8)]
+    texts = pages + ["\n".join(copied)] * 6 + edited
+    rows = [(i, text, f"site{i}") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in line_spread.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [got[i] for i in range(8)] == [prose(i, 10) for i in range(8)]
+    assert [got[i] for i in range(8, len(texts))] == texts[8:]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i, 50 + i % 90), "ab"[i % 10 == 0]) for i in range(600)] + [(700, None, "a"), (701, "", None), (None, "x y", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
