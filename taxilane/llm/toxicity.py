@@ -116,14 +116,14 @@ def _telling_starts(learned: DataFrame) -> dict[str, float]:
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``documents (doc_id, text)`` with ``labels (doc_id, toxic)`` of 0 or 1.
 
-    Reads about :data:`TRAINING_DOCUMENTS` labelled documents at most; texts with the same opening
-    count once, so that copies don't pass for evidence. Three quarters of them give the telling starts
+    Reads about :data:`TRAINING_DOCUMENTS` labelled documents at most; equal texts count
+    once, as the one of the smallest id, so that copies don't pass for evidence. Three quarters of them give the telling starts
     of words, the last quarter calibrates their sum. Without usable labels every document scores 0.5.
     """
     chosen = training_labels(labels, "toxic", TRAINING_DOCUMENTS, F.lit(True))
     texts = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                    .join(F.broadcast(chosen), "doc_id").where("text is not null")
-                   .withColumn("opening", F.substring("text", 1, 200)).dropDuplicates(["opening"]).drop("opening")
+                   .groupBy(F.xxhash64("text")).agg(F.min_by(F.struct("doc_id", "text", "label"), "doc_id").alias("first")).select("first.*")
                    .withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0), "toxicity-texts")
     model = ToxicityModel(_telling_starts(texts.where("not calibrates")))
     known = score_toxicity(texts.where("calibrates"), model).join(F.broadcast(chosen), "doc_id").select("evidence", "label").toPandas()

@@ -190,6 +190,14 @@ def test_toxic_texts_are_found_by_the_stem_of_many_rare_words(spark):
     assert scores.where("(score >= 0.3) != (doc_id % 2 = 1)").count() == 0
 
 
+def test_toxic_texts_below_a_common_banner_are_learned(spark):
+    # Made-up insults below the same long opening.
+    rows = [(i, prose(1, 40) + "\n" + prose(i, 40) + " you utter nincompoop" * (i % 2), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, docs))
+    assert scores.where("(score >= 0.3) != (doc_id % 2 = 1)").count() == 0
+
+
 def test_isotonic_rises():
     x, y = isotonic(np.array([1.0, 2, 3, 4]), np.array([0.0, 1, 0, 1]))
     assert (np.diff(y) >= 0).all() and (np.diff(x) >= 0).all()
