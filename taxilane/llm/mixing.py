@@ -27,7 +27,8 @@ BLOCK = 128  # words
 SHARD_SLOTS = 8192
 LANE_WORDS = 1_000_000  # a source is laid out in lanes of about this size, one task each at most
 SEED = 4
-EXACT_DRAW = 10**9  # more slots than this are split at the mean, where the draw's noise is below 0.01 %
+EXACT_DRAW = 10**9  # slots from which on NumPy can't draw without replacement
+MANY_SLOTS = 10**6  # of one source, from which on a normal distribution stands for the draw
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,6 +60,23 @@ def _permuted(slots: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _drawn(left: np.ndarray, take: int, draw: np.random.Generator) -> np.ndarray:
+    """How many of ``take`` slots, drawn without replacement, fall to each source with ``left`` slots."""
+    total = int(left.sum())
+    if total < EXACT_DRAW:
+        return draw.multivariate_hypergeometric(left, take, method="marginals")
+    out = np.zeros_like(left)
+    for no, own in enumerate(map(int, left)):
+        rest, share = total - own, take / max(total, 1)
+        if own < MANY_SLOTS:
+            count = int(draw.binomial(own, share))
+        else:
+            count = round(draw.normal(own * share, (own * share * (1 - share) * rest / total) ** 0.5))
+        out[no] = min(max(count, take - rest, 0), own, take)
+        take, total = take - int(out[no]), rest
+    return out
+
+
 def _shard_counts(shard: int, shards: int, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each source before this shard and in it.
 
@@ -68,12 +86,8 @@ def _shard_counts(shard: int, shards: int, totals: np.ndarray) -> tuple[np.ndarr
     low, high, before, left = 0, shards, np.zeros_like(totals), totals
     while high - low > 1:
         middle = (low + high) // 2
-        total = int(left.sum())
-        take = total * (middle - low) // (high - low)
-        if total < EXACT_DRAW:
-            first = np.random.default_rng([SEED, low, high]).multivariate_hypergeometric(left, take, method="marginals")
-        else:
-            first = left * (middle - low) // (high - low)
+        take = int(left.sum()) * (middle - low) // (high - low)
+        first = _drawn(left, take, np.random.default_rng([SEED, low, high]))
         if shard < middle:
             high, left = middle, first
         else:

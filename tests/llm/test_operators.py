@@ -121,6 +121,16 @@ def test_mix_meets_targets(spark):
     assert mixing.share_out([10, 100, 0]) == [30.0, 80.0, 0.0]
 
 
+def test_very_large_mixes_are_drawn_too():
+    totals = np.array([6 * 10**9, 3 * 10**9, 1000, 0])
+    shards = [mixing._shard_counts(i, 4, totals) for i in range(4)]
+    counts = np.array([here for _, here in shards])
+    assert (counts.sum(axis=0) == totals).all() and (counts.sum(axis=1) == totals.sum() // 4).all()
+    assert all((before == counts[:i].sum(axis=0)).all() for i, (before, _) in enumerate(shards))
+    off = np.abs(counts[:, :3] - totals[:3] / 4)
+    assert (off.max(axis=0) > 0).all() and (off <= 6 * np.sqrt(totals[:3])).all()
+
+
 def test_packing_is_a_round_trip(spark, odd):
     from tokenizers import Tokenizer
 
