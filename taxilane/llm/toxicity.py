@@ -96,7 +96,9 @@ def _telling_starts(learned: DataFrame) -> dict[str, float]:
     toxic, ordinary = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not ordinary:
         return {}
-    counts = (learned.select("text", "label").mapInPandas(_count_starts, "start string, toxic long, ordinary long")
+    # The texts are few and lie in few files, but each holds thousands of starts.
+    parts = int(learned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (learned.select("text", "label").repartition(parts).mapInPandas(_count_starts, "start string, toxic long, ordinary long")
               .groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
     expected = (F.col("toxic") + F.col("ordinary")) / (toxic + ordinary)
     evidence = sum((F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (n * expected))).otherwise(0.0)
