@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilane.llm.archives import archive_pages
+from taxilane.llm.collocations import find_collocations
 from taxilane.llm.jaccard_join import similar_documents
 from taxilane.llm.labels import fold
 from taxilane.llm.line_cleaning import MEASURES, clean_lines
 from taxilane.llm.line_spread import remove_spread_lines
 from taxilane.llm.mixing import mix_sources
 from taxilane.llm.packing import pack_documents
+from taxilane.llm.personal_data import KINDS, find_personal_data, train_personal_data
 from taxilane.llm.quality import score_quality, text_statistics, train_quality
 from taxilane.llm.store import stored, table
 from taxilane.llm.toxicity import score_toxicity, train_toxicity
@@ -80,3 +82,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from WARC archives, which are written to the shared folder."""
     return archive_pages(table(spark, folder, "pages"), fresh_path(spark, "archives"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading collocations of every language."""
+    return find_collocations(table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what fixed patterns find, and the places of all of it."""
+    found = find_personal_data(table(spark, folder, "documents"), train_personal_data())
+    fixed = F.filter("spans", lambda s: s["fixed"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter(fixed, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
