@@ -1,5 +1,6 @@
 """Personal data: patterns against plain searches, decoding against all sequences, and made-up texts."""
 
+import hashlib
 import random
 import re
 from itertools import product
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from taxilane.llm import personal_data as P
+from taxilane.llm import queries
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,14 @@ def test_model_finds_what_patterns_miss(spark, model):
         0: [("phone", "555-222-9876", False)], 1: [("phone", "030 1234567", False)], 2: [("email", "tom (at) firma (dot) de", False)],
         3: [("email", "me@here.example.com", True), ("phone", "+1 (212) 555-0123", True)], 10: [("card", "4000 1234 5678 9010", False)]}
     assert P.find_personal_data(docs.limit(0), model).count() == 0
+
+
+def test_query_lists_what_patterns_find(spark, small_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    got = queries.personal_data(spark, small_dir).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        found = searched(texts[r.doc_id])
+        listed = [f"{P.KINDS[k]}:{a}:{b}" for a, k, b in found]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for _, k, _ in found) for kind in range(4)]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest() and set(listed) <= {*r.spans.split(","), ""}
