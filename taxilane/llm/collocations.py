@@ -30,7 +30,7 @@ EXTENDED_PERCENT = 50  # share of a phrase's uses in a longer one from which on
 LEADING = 2000  # phrases reported for each language
 UNKNOWN = "und"
 SCALE = 1_000_000
-FILTER_BITS = 1 << 27  # 16 MB
+FILTER_BITS = 1 << 25  # 4 MB
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A"):ord("Z") + 1] += 32
@@ -110,9 +110,9 @@ def _filter(phrases: DataFrame, length: int) -> Broadcast:
             yield pa.RecordBatch.from_arrays([pa.array((slots >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (slots & np.uint64(63))).view(np.int64))],
                                              names=["at", "bits"])
 
-    words = phrases.select("lang", "phrase").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    words = phrases.select("lang", "phrase").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bitmap[words["at"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy()
     return phrases.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
