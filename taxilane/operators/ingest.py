@@ -81,11 +81,11 @@ def parse_ride_keys(raw: DataFrame) -> DataFrame:
     return fence(raw.select("medallion", "hack_license", parse_timestamp("pickup_datetime").alias("pickup_datetime")))
 
 
-def parse_fares(raw: DataFrame) -> DataFrame:
-    """Typed fare columns plus ``taxi_revenue``; ``source_file`` dropped."""
+def parse_fares(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed fare columns plus ``taxi_revenue``; of the others only those in ``keep`` stay, as they are."""
     typed = raw.select(
         "medallion", "hack_license", "vendor_id", parse_timestamp("pickup_datetime").alias("pickup_datetime"),
-        "payment_type", *[parse_double(c).alias(c) for c in FARE_DOUBLE_COLUMNS])
+        "payment_type", *[parse_double(c).alias(c) for c in FARE_DOUBLE_COLUMNS], *keep)
     return fence(typed.withColumn("taxi_revenue", X.taxi_revenue("fare_amount", "tip_amount")))
 
 
@@ -119,14 +119,13 @@ def enrich_trips(trips: DataFrame, index: ZoneIndex) -> DataFrame:
     return assign_zones(add_trip_measures(trips), index)
 
 
-def join_trips_fares(trips: DataFrame, fares: DataFrame) -> DataFrame:
+def join_trips_fares(trips: DataFrame, fares: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inner equi-join on the ride key in the 27-column ride layout.
 
     Repeated keys multiply and NULL key parts never match. The trip's
-    ``vendor_id`` was dropped at parsing; the fare's is kept.
+    ``vendor_id`` was dropped at parsing; the fare's is kept. Columns in ``keep`` follow.
     """
-    f = fares.select(*RIDE_KEY, *[c for c in PARSED_FARE_COLUMNS if c not in RIDE_KEY])
-    return trips.join(f, RIDE_KEY, "inner").select(*RIDE_COLUMNS)
+    return trips.join(fares, RIDE_KEY, "inner").select(*RIDE_COLUMNS, *keep)
 
 
 def cleaning_rules() -> list[tuple[str, Column]]:
@@ -162,14 +161,21 @@ def clean_rides(rides: DataFrame) -> DataFrame:
     return out
 
 
-def ingest(trip_text: DataFrame, fare_text: DataFrame, index: ZoneIndex, clean: bool = True) -> DataFrame:
-    """The whole ingest from raw text rows to the 27-column rides table."""
-    trips = add_trip_measures(parse_trips(trip_text))
+def ingest(trip_text: DataFrame, fare_text: DataFrame, index: ZoneIndex, clean: bool = True, origins: bool = False) -> DataFrame:
+    """The whole ingest from raw text rows to the 27-column rides table.
+
+    With ``origins``, ``trip_file`` and ``fare_file`` say which files a ride's rows came from.
+    """
+    keep = ("trip_file", "fare_file") if origins else ()
+    if origins:
+        trip_text = trip_text.withColumnRenamed("source_file", "trip_file")
+        fare_text = fare_text.withColumnRenamed("source_file", "fare_file")
+    trips = add_trip_measures(parse_trips(trip_text, [*PARSED_TRIP_COLUMNS, *keep[:1]]))
     if clean:
         for name, rule in cleaning_rules():
             if name in TRIP_RULES:
                 trips = trips.where(rule)
-    rides = join_trips_fares(assign_zones(trips, index), parse_fares(fare_text))
+    rides = join_trips_fares(assign_zones(trips, index), parse_fares(fare_text, keep[1:]), keep)
     return clean_rides(rides) if clean else rides
 
 

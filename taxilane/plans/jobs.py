@@ -107,6 +107,12 @@ def run_reports(spark: SparkSession, rides_path: str, out_root: str, parallelism
     return spark.read.parquet(f"{root}/_report_rows")
 
 
+def run_shifts(spark: SparkSession, rides_path: str, out_path: str) -> DataFrame:
+    """Write the drivers' shifts as Parquet, replacing an earlier run, and return them."""
+    T.driver_shifts(spark.read.parquet(rides_path)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def _formula(seconds: float, km: float, constant: float) -> str:
     """The fitted formula with its numbers in full, without exponents."""
     a, b, c = (format(Decimal(repr(x)), "f") for x in (seconds, km, constant))

@@ -253,6 +253,11 @@ def wait_times_by_borough(spark, data_dir):
     return T.wait_times_by_borough(T.ride_gaps(rides(spark, data_dir)))
 
 
+def driver_shifts(spark, data_dir):
+    """Each driver's shifts, written as a table and read back."""
+    return jobs.run_shifts(spark, rides_path(spark, data_dir), fresh_path(spark, "shifts"))
+
+
 def ride_gap_histogram(spark, data_dir):
     """Waits for the next ride in five-minute bins, the distribution behind the mean wait times."""
     return T.ride_gap_histogram(T.ride_gaps(rides(spark, data_dir)))
