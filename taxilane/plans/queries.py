@@ -18,7 +18,7 @@ from taxilane.operators import reports as R
 from taxilane.operators import spatial as S
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
-from taxilane.plans import jobs
+from taxilane.plans import flow_maps, jobs
 from taxilane.session import fresh_path
 from taxilane.sources import geojson, raw
 
@@ -131,6 +131,22 @@ def sink_geojson_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.read_feature_lines(spark, out)
 
 
+def geometry_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the outlines of zones and of geofences as a GeometryCollection each and read both back."""
+    def copied(name: str) -> DataFrame:
+        out = fresh_path(spark, f"{name}-geometries")
+        geojson.write_geometry_collection(geojson.read_feature_table(spark, table_path(data_dir, name)), out)
+        return geojson.read_geometry_collection(spark, out).select(F.lit(name).alias("source"), "*")
+    return copied("borough_zones").union(copied("geofences"))
+
+
+def borough_flow_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a map document of the rides from each borough and read them back."""
+    out = fresh_path(spark, "flow-maps")
+    flow_maps.write_flow_maps(geojson.read_feature_table(spark, table_path(data_dir, "borough_zones")), rides(spark, data_dir), out)
+    return flow_maps.read_flow_maps(spark, out)
+
+
 def zone_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.zone_priority(scan_geojson_zones(spark, data_dir)).select(
         "feature_pos", "borough", "borough_code", "area", F.col("priority").cast("int"))

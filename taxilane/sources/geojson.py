@@ -5,6 +5,9 @@ where ``geometry`` is ``array<array<array<array<double>>>>``: polygons, rings
 (outer first, then holes), points, ``[longitude, latitude]``. A Polygon becomes
 a one-polygon list, so every consumer handles a single shape.
 
+Documents with many outlines (FeatureCollection, GeometryCollection) are built from JSON values as they were read, so
+numbers stay numbers and a MultiPolygon of one polygon stays one. A document holds a whole zone table, which doesn't grow with the rides.
+
 Features are parsed with ``from_json`` on the executors; the outline text is
 never brought to the driver.
 """
@@ -36,14 +39,14 @@ def geometry_from_json(geom_type: Column, coordinates: Column) -> Column:
 
 
 def parse_features(df: DataFrame, labels: dict[str, tuple[str, str]] = BOROUGH_LABELS,
-                   pos_col: str = "feature_pos", feature_col: str = "feature") -> DataFrame:
-    """One typed row per GeoJSON Feature text.
+                   pos_col: str = "feature_pos", feature_col: str = "feature", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed row per GeoJSON Feature text, with the columns in ``keep`` as they are.
 
     ``labels`` maps output columns to (property name, type). A feature missing
     any of these properties fails the job rather than producing a row.
     """
     f = F.from_json(F.col(feature_col), _FEATURE_SCHEMA)
-    parsed = df.select(F.col(pos_col).alias("feature_pos"), f.alias("_f"))
+    parsed = df.select(F.col(pos_col).alias("feature_pos"), f.alias("_f"), *keep)
     props = F.col("_f.properties")
     cols = [F.col("feature_pos"), F.col("_f.id").alias("zone_id")]
     for out, (prop, typ) in labels.items():
@@ -56,7 +59,7 @@ def parse_features(df: DataFrame, labels: dict[str, tuple[str, str]] = BOROUGH_L
     cols.append(props.alias("properties"))
     cols.append(geometry_from_json(F.col("_f.geometry.type"),
                                    F.col("_f.geometry.coordinates")).alias("geometry"))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -114,3 +117,47 @@ def write_feature_lines(zones: DataFrame, path: str) -> None:
     (zones.withColumn("_head", head).select(F.col("feature_pos"), body.alias("value"))
      .repartition(1).sortWithinPartitions("feature_pos").select("value")
      .write.mode("errorifexists").text(path))
+
+
+def in_order(features: DataFrame, **parts: Column) -> DataFrame:
+    """All features as one row with one array ``ordered`` of structs of ``parts``, by position."""
+    row = F.struct("feature_pos", *[part.alias(name) for name, part in parts.items()])
+    return features.agg(F.sort_array(F.collect_list(row)).alias("ordered"))
+
+
+def json_part(name: str) -> Column:
+    """A member of a feature as JSON text with its type kept, null if the feature lacks it."""
+    return F.to_json(F.variant_get(F.parse_json("feature"), f"$.{name}", "variant"))
+
+
+def json_types(properties: Column) -> Column:
+    """The JSON type of every value of a map of variants."""
+    def name(_: Column, value: Column) -> Column:
+        kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+        return (F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind)).when(kind == "VOID", "null").otherwise("number"))
+    return F.transform_values(properties, name)
+
+
+def read_collection_features(spark: SparkSession, path: str) -> DataFrame:
+    """The features of the FeatureCollection documents below ``path``: ``name`` of the document, ``feature_pos`` and ``feature``."""
+    document = F.parse_json("value")
+    features = spark.read.text(path, wholetext=True).select(
+        F.variant_get(document, "$.name", "string").alias("name"),
+        F.posexplode(F.variant_get(document, "$.features", "array<variant>")).alias("feature_pos", "feature"))
+    return features.select("name", F.col("feature_pos").cast("bigint"), F.to_json("feature").alias("feature"))
+
+
+def write_geometry_collection(features: DataFrame, path: str) -> None:
+    """Write the bare geometries of ``features (feature_pos, feature)`` as one GeometryCollection document, by position."""
+    document = F.struct(F.lit("GeometryCollection").alias("type"),
+                        F.transform("ordered", lambda f: F.parse_json(f["geometry"])).alias("geometries"))
+    in_order(features, geometry=json_part("geometry")).select(F.to_json(document).alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_geometry_collection(spark: SparkSession, path: str) -> DataFrame:
+    """``position``, ``geometry_type`` and ``geometry`` of each member of a GeometryCollection document."""
+    geometries = spark.read.text(path, wholetext=True).select(
+        F.posexplode(F.variant_get(F.parse_json("value"), "$.geometries", "array<variant>")).alias("position", "member"))
+    member = F.from_json(F.to_json("member"), "struct<type:string,coordinates:string>")
+    return geometries.select(F.col("position").cast("bigint"), member.alias("_m")).select(
+        "position", F.col("_m.type").alias("geometry_type"), geometry_from_json(F.col("_m.type"), F.col("_m.coordinates")).alias("geometry"))
