@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,6 +31,14 @@ FARE_TEXT_COLUMNS = [
 ]
 
 
+class CsvFile(NamedTuple):
+    """A comma-separated file, the trimmed names in its header and the needed columns that it lacks."""
+
+    path: str
+    names: tuple[str, ...]
+    missing: tuple[str, ...]
+
+
 def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
@@ -56,53 +65,66 @@ def trim_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def _conform(df: DataFrame, columns: list[str], source_file: bool) -> DataFrame:
-    present = set(df.columns)
-    cols = []
-    for c in columns:
-        if c == "source_file" and source_file:
-            cols.append(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias(c))
-        elif c in present:
-            cols.append(F.col(c).cast("string").alias(c))
-        else:
-            cols.append(F.lit(None).cast("string").alias(c))
-    return df.select(*cols)
-
-
 # Quotes inside values are doubled (RFC 4180).
 CSV_OPTIONS = {"header": "true", "escape": '"'}
+#: Columns of a trip or fare file that a release may lack.
+OPTIONAL_COLUMNS = {"trip": ("vendor_id",), "fare": ()}
+#: A file's name, or that of the folder that holds its parts.
+FILE_NAME = r"(?:source_file=)?([^/]+?)(?:/part-[^/]*)?$"
 
 
-def _read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool) -> DataFrame:
-    """All files below ``path``, each read by its own header, as text ``columns``.
+def file_name() -> Column:
+    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME, 1))
 
-    Files are read together where their headers agree. One small job a file reads its header.
+
+def check_headers(spark: SparkSession, path: str, columns: list[str], optional: tuple[str, ...] = ()) -> list[CsvFile]:
+    """The header of every file below ``path`` and the needed ``columns`` that it lacks, ascending.
+
+    One small job a file reads its header. White space around names doesn't matter. Files without any line are left out.
     """
-    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
-    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    files = [unquote(f) for f in spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()]
+    needed = set(columns) - {"source_file", *optional}
 
-    def header(file: str) -> tuple[str, ...]:
-        return tuple(trim_column_names(spark.read.options(**CSV_OPTIONS).csv(file)).columns)
+    def header(file: str) -> CsvFile:
+        names = trim_column_names(spark.read.options(**CSV_OPTIONS).csv(file)).columns
+        return CsvFile(file, tuple(names), tuple(sorted(needed - set(names))))
 
-    groups: dict[tuple[str, ...], list[str]] = {}
     with ThreadPoolExecutor(8) as pool:
-        for file, names in zip(files, pool.map(header, files)):
-            groups.setdefault(names, []).append(file)
-    parts = [_conform(spark.read.schema(text_schema(list(names))).options(**options).csv(group), columns, source_file=True)
-             for names, group in groups.items() if names]
-    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], text_schema(columns)))
+        return [file for file in pool.map(header, files) if file.names]
+
+
+def read_csv_files(spark: SparkSession, files: list[CsvFile], columns: list[str], multi_line: bool = False) -> DataFrame:
+    """Checked files as text ``columns``, each read by its own header; those that agree are read together."""
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        groups.setdefault(file.names, []).append(file.path)
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+
+    def read(names: tuple[str, ...], group: list[str]) -> DataFrame:
+        values = {c: F.col(f"`{c}`") if c in names else F.lit(None).cast("string") for c in columns} | {"source_file": file_name()}
+        return spark.read.schema(text_schema(list(names))).options(**options).csv(group).select(*[values[c].alias(c) for c in columns])
+
+    return reduce(DataFrame.unionByName, [read(*group) for group in groups.items()], spark.createDataFrame([], text_schema(columns)))
+
+
+def _read_csv(spark: SparkSession, path: str, columns: list[str], optional: tuple[str, ...], multi_line: bool) -> DataFrame:
+    files = check_headers(spark, path, columns, optional)
+    faulty = [f"{f.path} lacks {', '.join(f.missing)}" for f in files if f.missing]
+    if faulty:
+        raise ValueError("; ".join(faulty))
+    return read_csv_files(spark, files, columns, multi_line)
 
 
 def read_trip_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Trip CSV files (a glob or folder) with a header, as the declared text schema.
 
     Nothing is inferred: every value stays text. Header names are trimmed, files may order their columns differently, a
-    missing ``vendor_id`` reads as NULL, and ``source_file`` is the file name. Large files are
-    read by many tasks; ``multi_line`` is for files with line ends inside quoted values, which take one task each.
+    missing ``vendor_id`` reads as NULL, and any other missing column is an error that names the file. ``source_file`` is the name of the file, or of
+    the folder that Spark wrote it as. Large files are read by many tasks; ``multi_line`` is for files with line ends inside quoted values, which take one task each.
     """
-    return _read_csv(spark, path, TRIP_TEXT_COLUMNS, multi_line)
+    return _read_csv(spark, path, TRIP_TEXT_COLUMNS, OPTIONAL_COLUMNS["trip"], multi_line)
 
 
 def read_fare_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Fare CSV files with a header whose names may carry stray spaces; as :func:`read_trip_csv`."""
-    return _read_csv(spark, path, FARE_TEXT_COLUMNS, multi_line)
+    """Fare CSV files with a header whose names may carry stray spaces; as :func:`read_trip_csv`, but no column may be missing."""
+    return _read_csv(spark, path, FARE_TEXT_COLUMNS, OPTIONAL_COLUMNS["fare"], multi_line)

@@ -1,6 +1,10 @@
 import json
 
+import pytest
+from helpers import toy_index
+
 from taxilane.operators import ingest as I
+from taxilane.plans.quarantine import load_checked_files
 from taxilane.sources import geojson, raw
 
 
@@ -56,7 +60,8 @@ def test_csv_files_with_different_headers(spark, tmp_path):
 
 def test_large_csv_files_are_split(spark, tmp_path):
     path = tmp_path / "fares.csv"
-    path.write_text("medallion, fare_amount\n" + "M,5.0\n" * 50_000)
+    names = ", ".join(c for c in raw.FARE_TEXT_COLUMNS if c not in ("source_file", "fare_amount"))
+    path.write_text(f"fare_amount, {names}\n" + "5.0,M,,,,,,,,,\n" * 50_000)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
     try:
@@ -64,3 +69,39 @@ def test_large_csv_files_are_split(spark, tmp_path):
         assert fares.rdd.getNumPartitions() >= 5 and fares.where("fare_amount = '5.0'").count() == 50_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+TRIP = {"medallion": "M", "hack_license": "H", "vendor_id": "V", "rate_code": "1", "store_and_fwd_flag": "N", "pickup_datetime": "2013-01-01 10:00:00",
+        "dropoff_datetime": "2013-01-01 10:10:00", "passenger_count": "1", "trip_time_in_secs": "600", "trip_distance": "2.5",
+        "pickup_longitude": "1.5", "pickup_latitude": "1.5", "dropoff_longitude": "1.52", "dropoff_latitude": "1.52"}
+FARE = {"medallion": "M", "hack_license": "H", "vendor_id": "V", "pickup_datetime": "2013-01-01 10:00:00", "payment_type": "CRD", "fare_amount": "10",
+        "surcharge": "0", "mta_tax": "0", "tip_amount": "2", "tolls_amount": "0", "total_amount": "12"}
+
+
+def write_csv(path, row, rows=1, **renamed):
+    names = {c: renamed.get(c, c) for c in row}
+    lines = [",".join(n for n in names.values() if n), *[",".join(v for c, v in row.items() if names[c])] * rows]
+    path.write_text("\n".join(lines) + "\n")
+
+
+def test_missing_column_stops_the_read_and_names_the_file(spark, tmp_path):
+    write_csv(tmp_path / "trip_data_1.csv", TRIP)
+    write_csv(tmp_path / "trip_data_2.csv", TRIP, medallion="medalion", vendor_id="")
+    with pytest.raises(ValueError, match=r"trip_data_2\.csv lacks medallion$"):
+        raw.read_trip_csv(spark, str(tmp_path))
+
+
+def test_faulty_files_are_set_aside_and_reported(spark, tmp_path):
+    for folder in ("trips", "fares"):
+        (tmp_path / folder).mkdir()
+    write_csv(tmp_path / "trips" / "t 1.csv", TRIP, 2, vendor_id="")
+    write_csv(tmp_path / "trips" / "t2.csv", TRIP | {"store_and_fwd_flag": " x"}, 3, medallion="medalion", rate_code="")
+    write_csv(tmp_path / "fares" / "f1.csv", FARE, fare_amount=" fare_amount ")
+    write_csv(tmp_path / "fares" / "f2.csv", FARE | {"medallion": "other"})
+    report = load_checked_files(spark, str(tmp_path / "trips"), str(tmp_path / "fares"), toy_index(spark), str(tmp_path / "out"))
+    assert sorted(map(tuple, report.collect())) == [
+        ("fare_records", "f1.csv", True, [], 1, 2), ("fare_records", "f2.csv", True, [], 1, 0),
+        ("trip_records", "t 1.csv", True, [], 2, 2), ("trip_records", "t2.csv", False, ["medallion", "rate_code"], 3, 0)]
+    aside = [p.read_text() for p in (tmp_path / "out" / "rejected").rglob("part-*")]
+    assert aside == [(tmp_path / "trips" / "t2.csv").read_text()]
+    assert spark.read.parquet(str(tmp_path / "out" / "rides")).count() == 2
