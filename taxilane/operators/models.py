@@ -125,3 +125,19 @@ def congestion_training_set(rides: DataFrame, period: float | None = None, keep_
 def sample_rows(df: DataFrame, fraction: float = 0.2, limit: int = 500, seed: int = 7) -> DataFrame:
     """Keep each row with probability ``fraction`` (Bernoulli), then at most ``limit`` rows."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed).limit(limit)
+
+
+def flag_strange_fares(rides: DataFrame, formulas: DataFrame, deviations: float = 3.0, least_dollars: float = 0.01) -> DataFrame:
+    """Rides with the ``first_prediction`` of their rate code's formula, its ``first_mse`` and whether they are ``strange``.
+
+    A fare is strange if it strays from the formula by more than ``deviations`` times the root of the mean squared error and by
+    more than ``least_dollars``. Only rides that the formulas were fitted on are returned; those without a formula are never strange.
+    """
+    f = formulas.select(F.col("rateCode").alias("rate_code"), "intercept", "coeff_seconds", "coeff_km")
+    fitted = rides.where("fare_amount is not null and trip_time_in_secs is not null and trip_distance_km is not null").join(F.broadcast(f), "rate_code")
+    predicted = fitted.withColumn("first_prediction", F.col("intercept") + F.col("coeff_seconds") * F.col("trip_time_in_secs")
+                                  + F.col("coeff_km") * F.col("trip_distance_km")).drop("intercept", "coeff_seconds", "coeff_km")
+    stray = F.abs(F.col("fare_amount") - F.col("first_prediction"))
+    errors = predicted.groupBy("rate_code").agg(F.avg(stray * stray).alias("first_mse"))  # one row per formula
+    strange = (stray > deviations * F.sqrt("first_mse")) & (stray > least_dollars)
+    return predicted.join(F.broadcast(errors), "rate_code").withColumn("strange", F.coalesce(strange, F.lit(False)))

@@ -168,6 +168,15 @@ def run_fare_models(spark: SparkSession, rides_path: str, out_root: str,
     return spark.read.parquet(f"{root}/summary")
 
 
+def duration_pipeline(regressor):
+    """A pipeline that predicts a ride's seconds from the features of the duration model."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    features = VectorAssembler(inputCols=M.CONGESTION_FEATURES, outputCol="features", handleInvalid="skip")
+    return Pipeline(stages=[features, regressor.setLabelCol("trip_time_in_secs")])
+
+
 def run_congestion_model(spark: SparkSession, rides_path: str, out_root: str,
                          test_fraction: float = M.TEST_FRACTION, seed: int = 42) -> DataFrame:
     """Boosted trees for trip seconds on Manhattan standard-rate rides.
@@ -177,8 +186,6 @@ def run_congestion_model(spark: SparkSession, rides_path: str, out_root: str,
     ``train_rows, test_rows, mse, baseline_mse`` where the baseline predicts
     the training mean.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     root = out_root.rstrip("/")
@@ -189,10 +196,7 @@ def run_congestion_model(spark: SparkSession, rides_path: str, out_root: str,
     train = split.where(F.col("side") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = split.where(F.col("side") == "test")
     try:
-        pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=M.CONGESTION_FEATURES, outputCol="features", handleInvalid="skip"),
-            GBTRegressor(featuresCol="features", labelCol="trip_time_in_secs", maxIter=20, maxDepth=5,
-                         maxBins=32, stepSize=0.1, lossType="squared", seed=seed)])
+        pipeline = duration_pipeline(GBTRegressor(maxIter=20, maxDepth=5, maxBins=32, stepSize=0.1, lossType="squared", seed=seed))
         model = pipeline.fit(train)
     finally:
         train.unpersist()

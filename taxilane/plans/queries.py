@@ -18,7 +18,7 @@ from taxilane.operators import reports as R
 from taxilane.operators import spatial as S
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
-from taxilane.plans import flow_maps, jobs
+from taxilane.plans import flow_maps, jobs, model_jobs
 from taxilane.session import fresh_path
 from taxilane.sources import geojson, raw
 
@@ -336,6 +336,18 @@ def congestion_model_job(spark, data_dir):
     return jobs.run_congestion_model(spark, rides_path(spark, data_dir), fresh_path(spark, "congestion"))
 
 
+def screened_fare_model_job(spark, data_dir):
+    return model_jobs.run_screened_fare_models(spark, rides_path(spark, data_dir), fresh_path(spark, "screened-fares"))
+
+
+def compare_duration_models_job(spark, data_dir):
+    return model_jobs.compare_duration_models(spark, rides_path(spark, data_dir), fresh_path(spark, "duration-models"))
+
+
+def ride_kinds_job(spark, data_dir):
+    return model_jobs.run_ride_kinds(spark, rides_path(spark, data_dir), fresh_path(spark, "ride-kinds"))
+
+
 # ---- spatial joins ------------------------------------------------------------
 
 def _geofences(spark, data_dir):
