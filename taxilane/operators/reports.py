@@ -21,19 +21,19 @@ PROFILE_COLUMNS = [
 ]
 
 
-def _profile_aggs(with_passengers: bool) -> list[Column]:
+def _profile_aggs(with_passengers: bool, prefix: str = "") -> list[Column]:
     aggs = [
-        F.avg("tip_amount").alias("avg_tip_amount"),
-        F.avg("trip_time_in_secs").alias("avg_trip_time_in_secs"),
-        F.avg("trip_distance_km").alias("avg_trip_distance_km"),
-        F.avg("taxi_revenue").alias("avg_taxi_revenue"),
+        F.avg(f"{prefix}tip_amount").alias("avg_tip_amount"),
+        F.avg(f"{prefix}trip_time_in_secs").alias("avg_trip_time_in_secs"),
+        F.avg(f"{prefix}trip_distance_km").alias("avg_trip_distance_km"),
+        F.avg(f"{prefix}taxi_revenue").alias("avg_taxi_revenue"),
         F.count(F.lit(1)).alias("count"),
-        F.sum("trip_time_in_secs").alias("sum_trip_time_in_secs"),
-        F.sum("trip_distance_km").alias("sum_trip_distance_km"),
-        F.sum("taxi_revenue").alias("sum_taxi_revenue"),
+        F.sum(f"{prefix}trip_time_in_secs").alias("sum_trip_time_in_secs"),
+        F.sum(f"{prefix}trip_distance_km").alias("sum_trip_distance_km"),
+        F.sum(f"{prefix}taxi_revenue").alias("sum_taxi_revenue"),
     ]
     if with_passengers:
-        aggs.append(F.sum("passenger_count").alias("sum_passengers"))
+        aggs.append(F.sum(f"{prefix}passenger_count").alias("sum_passengers"))
     return aggs
 
 
@@ -52,6 +52,23 @@ def ride_profile(rides: DataFrame, keys: dict[str, Column] | list[str],
     return keyed.groupBy(*named).agg(*_profile_aggs(with_passengers))
 
 
+def ride_profiles(rides: DataFrame, profiles: dict[str, dict[str, Column]]) -> DataFrame:
+    """Several profiles in one pass: the rows of each, with its name as ``profile`` and null in the keys of the others.
+
+    ``profiles`` maps names to keys as for :func:`ride_profile`; keys of one name must mean the same. Meant for keys of
+    few values. Unlike there, rides with a null key part form a group.
+    """
+    keys = {name: column for named in profiles.values() for name, column in named.items()}
+    keyed = rides.select(*[column.alias(name) for name, column in keys.items()],
+                         *[F.col(c).alias(f"of_{c}") for c in ("tip_amount", "trip_time_in_secs", "trip_distance_km", "taxi_revenue", "passenger_count")])
+    grouped = keyed.groupingSets([[F.col(k) for k in named] for named in profiles.values()], *keys)
+    # Bits of the keys that a row is not grouped by, the first key highest.
+    missing = {name: sum(1 << i for i, key in enumerate(reversed(keys)) if key not in named) for name, named in profiles.items()}
+    number = F.create_map(*[F.lit(x) for name, bits in missing.items() for x in (bits, name)])
+    rows = grouped.agg(F.grouping_id().alias("set"), *_profile_aggs(True, "of_"))
+    return rows.withColumn("profile", number[F.col("set").cast("int")]).drop("set")
+
+
 def stats_by_rate_code(rides: DataFrame) -> DataFrame:
     """Rides per rate code (a NULL code would form its own group)."""
     return rides.groupBy("rate_code").agg(F.count(F.lit(1)).alias("count"))

@@ -15,17 +15,20 @@ from __future__ import annotations
 import argparse
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilane.functions.features import bin_index
 from taxilane.operators import ingest as I
 from taxilane.operators import models as M
 from taxilane.operators import reports as R
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
 from taxilane.operators.layout import spread
+from taxilane.session import stored
 from taxilane.sources import geojson, raw
 
 _INDEX_CACHE: dict[tuple, Z.ZoneIndex] = {}
@@ -55,55 +58,61 @@ def run_ingest(spark: SparkSession, trips_path: str, fares_path: str, zones_path
     return out_path
 
 
-# Report dataset names and the query each holds.
-REPORTS = {
-    "rateCodes": R.stats_by_rate_code,
-    "pickups": R.stats_by_pickup_borough,
-    "dropoffs": R.stats_by_dropoff_borough,
-    "boroughPairs": R.stats_by_borough_pair,
+def small_profiles() -> dict[str, dict[str, Column]]:
+    """Report datasets that profile the rides by keys of few values, and these keys."""
+    return {
+        "rateCodes": {"rate_code": F.col("rate_code")},
+        "pickups": {"pickup_borough": F.col("pickup_borough")},
+        "dropoffs": {"dropoff_borough": F.col("dropoff_borough")},
+        "boroughPairs": {"pickup_borough": F.col("pickup_borough"), "dropoff_borough": F.col("dropoff_borough")},
+        "dayStats": {"day_year": F.dayofyear("pickup_datetime")},
+        "dayWeekStats": {"day_week": F.dayofweek("pickup_datetime")},
+        "monthStats": {"month": F.month("pickup_datetime")},
+        "hourStats": {"hour": F.hour("pickup_datetime")},
+        "distStats": {"distance_bin": bin_index("trip_distance_km", 1.0)},
+        "speedStats": {"speed_class": bin_index("average_speed_kmh", 5.0)},
+        "durationStats": {"duration_class": bin_index("trip_time_in_secs", 30.0)},
+        "revenueStats": {"revenue_bin": bin_index("taxi_revenue", 5.0)},
+    }
+
+
+#: The other report datasets and the query each holds.
+LARGE_REPORTS = {
     "topDrivers": R.driver_totals,
     "topMedallions": R.medallion_totals,
-    "dayStats": R.stats_by_day_of_year,
-    "dayWeekStats": R.stats_by_day_of_week,
-    "monthStats": R.stats_by_month,
-    "hourStats": R.stats_by_hour,
-    "distStats": R.stats_by_distance_bin,
-    "speedStats": R.stats_by_speed_bin,
-    "durationStats": R.stats_by_duration_bin,
-    "revenueStats": R.stats_by_revenue_bin,
     "waitTimes": lambda rides: T.wait_times_by_borough(T.ride_gaps(rides)),
 }
-REPORT_INPUT_COLUMNS = [
-    "medallion", "hack_license", "pickup_datetime", "dropoff_datetime", "rate_code", "passenger_count",
-    "trip_time_in_secs", "trip_distance_km", "average_speed_kmh", "pickup_borough", "dropoff_borough",
-    "fare_amount", "tip_amount", "taxi_revenue",
-]
 
 
 def run_reports(spark: SparkSession, rides_path: str, out_root: str, parallelism: int = 4) -> DataFrame:
-    """Read the rides table once and write each report, replacing earlier output.
+    """Write the fifteen reports on the rides table, replacing earlier output.
 
-    The columns the reports need are persisted (memory, spilling to disk) so
-    the table is scanned once; independent reports are written concurrently.
+    One pass over the rides with grouping sets gives all small profiles; totals per driver and vehicle and the wait times
+    take one each. Every pass reads only its columns, and nothing is cached. Independent reports are written concurrently.
     Returns ``report, rows`` for every dataset plus ``rides`` for the input.
     """
-    rides = spark.read.parquet(rides_path).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    root = out_root.rstrip("/")
-    try:
-        def write(name):
-            REPORTS[name](rides).write.mode("overwrite").parquet(f"{root}/{name}")
-            return name
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(write, REPORTS))
-        counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-                  .select(F.lit(name).alias("report"), "rows") for name in REPORTS]
-        counts.append(rides.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rides").alias("report"), "rows"))
-        result = counts[0]
-        for c in counts[1:]:
-            result = result.unionByName(c)
-        result.write.mode("overwrite").parquet(f"{root}/_report_rows")
-    finally:
-        rides.unpersist()
+    rides, root, profiles = spark.read.parquet(rides_path), out_root.rstrip("/"), small_profiles()
+
+    def write(name: str, report: DataFrame) -> None:
+        report.write.mode("overwrite").parquet(f"{root}/{name}")
+
+    def small(name: str) -> DataFrame:
+        keys = list(profiles[name])
+        own = every.where(F.col("profile") == name)
+        if name == "rateCodes":  # only counts, and also for rides without a rate code
+            return own.select(*keys, "count")
+        columns = [c for c in R.PROFILE_COLUMNS if name != "boroughPairs" or c != "sum_passengers"]
+        return own.dropna(subset=keys).select(*keys, *columns)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        large = [pool.submit(write, name, query(rides)) for name, query in LARGE_REPORTS.items()]
+        every = stored(R.ride_profiles(rides, profiles).coalesce(1), "ride-profiles")  # some thousand rows
+        for done in [*large, *[pool.submit(write, name, small(name)) for name in profiles]]:
+            done.result()
+    counts = [spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("report"), "rows") for name in [*profiles, *LARGE_REPORTS]]
+    counts.append(spark.read.parquet(f"{root}/rateCodes").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("rows")).select(F.lit("rides").alias("report"), "rows"))
+    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(f"{root}/_report_rows")
     return spark.read.parquet(f"{root}/_report_rows")
 
 

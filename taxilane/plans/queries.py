@@ -43,11 +43,10 @@ def borough_index(spark: SparkSession, data_dir: str) -> Z.ZoneIndex:
 
 
 def _input_key(spark: SparkSession, data_dir: str, *more) -> tuple:
-    """Identifies the session and the files of the raw tables."""
-    files = [f for read, name in ((raw.read_trip_records, "trip_records"), (raw.read_fare_records, "fare_records"),
-                                  (geojson.read_feature_table, "borough_zones"))
-             for f in read(spark, table_path(data_dir, name)).inputFiles()]
-    return (id(spark.sparkContext), hash(tuple(sorted(files))), *more)
+    """Identifies the session and the state of the raw tables' files."""
+    tables = [table_path(data_dir, name) for name in ("trip_records", "fare_records", "borough_zones")]
+    files = spark.read.format("binaryFile").load(tables).select("path", "length", "modificationTime")  # lists them only
+    return (id(spark.sparkContext), hash(tuple(sorted(map(tuple, files.collect())))), *more)
 
 
 def rides_path(spark: SparkSession, data_dir: str, clean: bool = True) -> str:

@@ -3,6 +3,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from taxilane.operators import models as M
+from taxilane.operators import reports as R
+from taxilane.operators import timelines as T
 from taxilane.plans import jobs
 from taxilane.plans import queries as Q
 
@@ -48,12 +50,31 @@ def test_congestion_model_beats_the_mean(spark, rides_path, tmp_path):
     assert again == pytest.approx(saved)
 
 
-def test_reports_job_writes_every_report(spark, rides_path, tmp_path):
-    counts = {r["report"]: r["rows"] for r in jobs.run_reports(spark, rides_path, str(tmp_path / "r")).collect()}
-    assert set(counts) == set(jobs.REPORTS) | {"rides"}
-    assert counts["rides"] == spark.read.parquet(rides_path).count()
-    hour = spark.read.parquet(str(tmp_path / "r" / "hourStats"))
-    assert hour.count() == counts["hourStats"] and hour.agg(F.sum("count")).first()[0] == counts["rides"]
+REPORTS = {
+    "rateCodes": R.stats_by_rate_code, "pickups": R.stats_by_pickup_borough, "dropoffs": R.stats_by_dropoff_borough,
+    "boroughPairs": R.stats_by_borough_pair, "topDrivers": R.driver_totals, "topMedallions": R.medallion_totals,
+    "dayStats": R.stats_by_day_of_year, "dayWeekStats": R.stats_by_day_of_week, "monthStats": R.stats_by_month, "hourStats": R.stats_by_hour,
+    "distStats": R.stats_by_distance_bin, "speedStats": R.stats_by_speed_bin, "durationStats": R.stats_by_duration_bin,
+    "revenueStats": R.stats_by_revenue_bin, "waitTimes": lambda rides: T.wait_times_by_borough(T.ride_gaps(rides)),
+}
+
+
+def test_every_written_report_equals_its_query(spark, rides_path, tmp_path):
+    # Some rides without keys, as older tables may hold them.
+    rides = spark.read.parquet(rides_path)
+    bare = rides.limit(5).withColumns({c: F.lit(None).cast(rides.schema[c].dataType) for c in ("rate_code", "pickup_borough", "taxi_revenue")})
+    rides.union(bare).write.parquet(str(tmp_path / "rides"))
+    rides = spark.read.parquet(str(tmp_path / "rides"))
+    counts = {r["report"]: r["rows"] for r in jobs.run_reports(spark, str(tmp_path / "rides"), str(tmp_path / "r")).collect()}
+    assert set(counts) == set(REPORTS) | {"rides"} and counts["rides"] == rides.count()
+
+    def rows(df):
+        return sorted(([f"{v:.9g}" if isinstance(v, float) else str(v) for v in r] for r in df.collect()))
+
+    for name, query in REPORTS.items():
+        written, want = spark.read.parquet(str(tmp_path / "r" / name)), query(rides)
+        assert written.dtypes == want.dtypes and rows(written) == rows(want), name
+        assert counts[name] == written.count()
 
 
 def test_ingest_refuses_to_overwrite(spark, small_dir, tmp_path):
