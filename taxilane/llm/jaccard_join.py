@@ -11,7 +11,7 @@ signature, and two documents meet only in the subtrees that they share. With
 7e-6, and more similar pairs still less often. Every pair that survives is compared on its exact sets.
 
 Equal sets are one node of the link graph, however many documents have them. Within a subtree,
-all documents are first compared with one of them; what this joins is one component, and the
+all documents are first compared with the one that meets most others in all its subtrees; what this joins is one component, and the
 traversal then skips pairs of nodes inside one component. So a group of thousands of near copies
 costs a comparison per copy instead of one per pair.
 """
@@ -199,8 +199,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                     "signatures")
     sets = stored(signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "sets")
     members = signed.select("set_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    members = stored(members.join(shared.select("band", "hub"), "band").distinct(), "subtrees")
+    shared = members.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("company")).where("low < high")
+    members = stored(members.distinct().join(shared.select("band", "company"), "band"), "subtrees")
+    # The text that others were edited from is similar to all of them, while they may not be to each other. It meets most of them.
+    central = members.groupBy("set_id").agg(F.sum("company").alias("company"))
+    hubs = members.select("band", "set_id").join(central, "set_id").groupBy("band").agg(F.max(F.struct("company", "set_id"))["set_id"].alias("hub"))
+    members = stored(members.select("band", "set_id").join(hubs, "band"), "hubs")
 
     ids = stored(signed.join(members.select("set_id").distinct(), "set_id", "left_semi").where("set_id is not null")
                  .groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("d"))
