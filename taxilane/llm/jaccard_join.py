@@ -207,10 +207,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     members = stored(members.select("band", "set_id").join(hubs, "band"), "hubs")
 
     ids = stored(signed.join(members.select("set_id").distinct(), "set_id", "left_semi").where("set_id is not null")
-                 .groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("d"))
-                 .select("set_id", F.col("d.doc_id").alias("doc_id")), "compared-ids")
+                 .groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("d"))
+                 .select("set_id", "d.doc_id", "d.text_key"), "compared-ids")
     few = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    chosen = documents.join(few, documents.doc_id.eqNullSafe(few.doc_id)).select("set_id", "text")
+    chosen = documents.join(few, documents.doc_id.eqNullSafe(few.doc_id) & (documents.text_key == few.text_key)).select("set_id", "text")
     nodes = stored(chosen.mapInArrow(_nodes, "set_id long, own_id long, low long, high long, excess long, "
                                              "bitmap array<long>, shingles binary")
                    .where("set_id = own_id").dropDuplicates(["set_id"])
@@ -242,6 +242,6 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     first = (grouped.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_key").alias("text_key"))
              .union(grouped.where("component_id is null").select("component_id", "text_key").distinct()))
     first = first.select(F.col("component_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
-    key = F.xxhash64("text")
-    chosen = documents.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (key == F.col("kept_text")), "left_semi")
-    return chosen.withColumn("kept_text", key).dropDuplicates(["doc_id", "kept_text"]).drop("kept_text")
+    keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    chosen = keyed.join(first, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text")), "left_semi")
+    return chosen.dropDuplicates(["id", "text_key"]).select("row.*")

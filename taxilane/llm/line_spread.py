@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilane.llm.store import stored
+from taxilane.llm.store import pack_others, stored, unpack_others
 from taxilane.operators.layout import fence
 
 LEAST_SITES = 5
@@ -96,7 +96,8 @@ def remove_spread_lines(documents: DataFrame, site: str = "source") -> DataFrame
     names. Lines stay where they are shared because whole documents are copied, and a text without any other word stays as
     it is; else they go, whatever their share of the text. Lines are compared without surrounding blanks; lines of one or two words always stay. Null texts stay null, and an empty table stays empty.
     """
-    documents = documents.drop("removed_lines", "removed_words")
+    columns = [c for c in documents.columns if c not in ("removed_lines", "removed_words")]
+    documents = pack_others(documents.select(*[F.col(f"`{c}`") for c in columns]), *dict.fromkeys(("text", site)))
     spread = stored(spread_lines(documents, site), "spread-lines")
     found = furniture(documents, spread)
     joined = documents.join(found, F.xxhash64("text") == F.col("of"), "left")
@@ -106,6 +107,7 @@ def remove_spread_lines(documents: DataFrame, site: str = "source") -> DataFrame
     removes = F.col("gone").isNotNull() & (gone < F.regexp_count("text", F.lit(WORD)))
     decided = fence(counted.withColumn("removed_words", F.when(removes, gone).otherwise(0)))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("found", _line_hash(line))), "\n")
-    return decided.select(*[(F.when(F.col("removed_words") > 0, left).otherwise(F.col("text")).alias(c) if c == "text" else F.col(f"`{c}`"))
-                            for c in documents.columns],
-                          F.when(F.col("removed_words") > 0, F.size("gone")).otherwise(0).alias("removed_lines"), "removed_words")
+    cleaned = decided.select(F.when(F.col("removed_words") > 0, left).otherwise(F.col("text")).alias("text"),
+                             *[c for c in documents.columns if c != "text"], "removed_words",
+                             F.when(F.col("removed_words") > 0, F.size("gone")).otherwise(0).alias("removed_lines"))
+    return unpack_others(cleaned, columns, "removed_lines", "removed_words")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilane.llm.hashing import mix
-from taxilane.llm.store import stored
+from taxilane.llm.store import pack_others, stored, unpack_others
 
 WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
 MOST_REPEATS = 3
@@ -27,8 +27,6 @@ BLOCK = 128  # words
 SHARD_SLOTS = 8192
 LANE_WORDS = 1_000_000  # a source is laid out in lanes of about this size, one task each at most
 SEED = 4
-EXACT_DRAW = 10**9  # slots from which on NumPy can't draw without replacement
-MANY_SLOTS = 10**6  # of one source, from which on a normal distribution stands for the draw
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,18 +59,15 @@ def _permuted(slots: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def _drawn(left: np.ndarray, take: int, draw: np.random.Generator) -> np.ndarray:
-    """How many of ``take`` slots, drawn without replacement, fall to each source with ``left`` slots."""
-    total = int(left.sum())
-    if total < EXACT_DRAW:
-        return draw.multivariate_hypergeometric(left, take, method="marginals")
-    out = np.zeros_like(left)
-    for no, own in enumerate(map(int, left)):
-        rest, share = total - own, take / max(total, 1)
-        if own < MANY_SLOTS:
-            count = int(draw.binomial(own, share))
-        else:
-            count = round(draw.normal(own * share, (own * share * (1 - share) * rest / total) ** 0.5))
-        out[no] = min(max(count, take - rest, 0), own, take)
+    """How many of ``take`` slots fall to each source with ``left`` slots.
+
+    Source by source, the smallest first, slots are drawn with the share that is still to be taken; the largest makes up the exact sum.
+    """
+    out, total = np.zeros_like(left), int(left.sum())
+    for no in np.argsort(left, kind="stable"):
+        own = int(left[no])
+        rest = total - own
+        out[no] = min(max(int(draw.binomial(own, take / max(total, 1))), take - rest, 0), own, take)
         take, total = take - int(out[no]), rest
     return out
 
@@ -129,8 +124,10 @@ def mix_sources(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     A source's words differ from its target by a few blocks at most. Null, empty and blank texts have no words and no parts.
     Repeated rows are taken each for itself. The driver holds one row per source.
     """
-    added = ("size", "source_no", "source_size", "target", "taken", "runs", "lane", "start", "base")
-    spark, sized = documents.sparkSession, documents.drop(*added).withColumn("size", count_words(F.col("text")))
+    added = ("size", "source_size", "target", "taken", "runs")
+    columns = [c for c in documents.columns if c not in added and (keep_text or c != "text")]
+    spark = documents.sparkSession
+    sized = pack_others(documents.drop(*added), "doc_id", "source", "text").withColumn("size", count_words(F.col("text")))
     sized = sized if keep_text else sized.drop("text")
     lane = F.pmod(F.xxhash64("doc_id", F.lit("lane")), 1 + F.floor(F.col("source_size") / LANE_WORDS))
     names = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
@@ -165,7 +162,7 @@ def mix_sources(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     # Rows without words share their start with the next row, and take nothing.
     empty = placed.where("size = 0").withColumns({"taken": F.lit(0).cast("long"), "runs": F.lit(None).cast(used.schema["runs"].dataType)})
     full = placed.where("size > 0").join(used, keys, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
-    return full.unionByName(empty).drop(*keys)
+    return unpack_others(full.unionByName(empty), columns, *added)
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -189,11 +186,13 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [parts(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "size", "runs")))]
-            rows = batch.select(columns).take(pa.array(np.repeat(np.arange(len(texts)), [len(t) for t in texts])))
-            yield rows.set_column(columns.index("text"), "text", pa.array([t for ts in texts for t in ts], pa.string()))
+            rows = batch.select(names).take(pa.array(np.repeat(np.arange(len(texts)), [len(t) for t in texts])))
+            yield rows.set_column(names.index("text"), "text", pa.array([t for ts in texts for t in ts], pa.string()))
 
-    taken = mix_sources(documents).where("taken > 0").select(*columns, "size", "runs")
-    out = taken.mapInArrow(cut, documents.schema)
+    packed = pack_others(documents, "doc_id", "source", "text")
+    names = packed.columns
+    taken = mix_sources(packed).where("taken > 0").select(*names, "size", "runs")
+    out = unpack_others(taken.mapInArrow(cut, packed.schema), columns)
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out

@@ -9,7 +9,8 @@ there is no shuffle, and a task holds less than one open sequence for each class
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,12 +18,14 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 LENGTH = 1024
 SMALLEST = 32  # shorter ends of documents share sequences one after the other
 END = 0  # closes every document
 ROWS = 2000  # pieces handed on at a time
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_GAP = re.compile(r"\s{10000}")
 COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -42,6 +45,23 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """The function that turns a text into token ids.
+
+    The fast tokenizer overflows its stack on very long runs of white space; texts with one go to the slower one, with the same ids.
+    """
+    fast, slow = load_tokenizer(path), []
+
+    def encode(text: str) -> list[int]:
+        if not LONG_GAP.search(text):
+            return fast.encode(text, allowed_special="all")
+        if not slow:
+            slow.append(Tokenizer.from_file(path))
+        return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 class _Sequences:
     """Open sequences of one partition."""
 
@@ -113,11 +133,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     kept. Other columns are ignored. ``tokenizer_file`` must be readable under this path on every executor.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(tokenizer_file).encode
+        encode = load_encoder(tokenizer_file)
         sequences = _Sequences(TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = encode(text, allowed_special="all") if text else []
+                ids = encode(text) if text else []
                 sequences.add(doc_id, np.array([*ids, END], dtype="<u4"))
                 if len(sequences.rows) >= ROWS:
                     yield pd.DataFrame(sequences.rows, columns=COLUMNS)
