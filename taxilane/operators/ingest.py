@@ -170,12 +170,17 @@ def ingest(trip_text: DataFrame, fare_text: DataFrame, index: ZoneIndex, clean:
     if origins:
         trip_text = trip_text.withColumnRenamed("source_file", "trip_file")
         fare_text = fare_text.withColumnRenamed("source_file", "fare_file")
-    trips = add_trip_measures(parse_trips(trip_text, [*PARSED_TRIP_COLUMNS, *keep[:1]]))
+    return rides_of(parse_trips(trip_text, [*PARSED_TRIP_COLUMNS, *keep[:1]]), parse_fares(fare_text, keep[1:]), index, clean, keep)
+
+
+def rides_of(trips: DataFrame, fares: DataFrame, index: ZoneIndex, clean: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rides table of parsed trips and fares. Columns in ``keep`` follow."""
+    trips = add_trip_measures(trips)
     if clean:
         for name, rule in cleaning_rules():
             if name in TRIP_RULES:
                 trips = trips.where(rule)
-    rides = join_trips_fares(assign_zones(trips, index), parse_fares(fare_text, keep[1:]), keep)
+    rides = join_trips_fares(assign_zones(trips, index), fares, keep)
     return clean_rides(rides) if clean else rides
 
 

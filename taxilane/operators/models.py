@@ -102,6 +102,12 @@ def regression_mse(predictions: DataFrame) -> DataFrame:
         F.count("squared_error").alias("rows"), F.avg("squared_error").alias("mse"))
 
 
+def congestion_rides(rides: DataFrame, max_speed: float = 70.0, borough: str = "Manhattan") -> DataFrame:
+    """The rides that the trip-duration model learns from: standard rate, within one borough, not faster than traffic is."""
+    return rides.where((F.col("rate_code") == 1) & (F.col("average_speed_kmh") < max_speed)
+                       & (F.col("pickup_borough") == borough) & (F.col("dropoff_borough") == borough))
+
+
 def congestion_training_set(rides: DataFrame, period: float | None = None, keep_key: bool = False,
                             max_speed: float = 70.0, borough: str = "Manhattan") -> DataFrame:
     """Standard-rate rides within one borough, with hour-of-week encodings.
@@ -109,9 +115,7 @@ def congestion_training_set(rides: DataFrame, period: float | None = None, keep_
     The cyclical encoding divides by ``period``; by default the largest
     hour-of-week present in the set, computed as a scalar subquery.
     """
-    base = rides.where((F.col("rate_code") == 1) & (F.col("average_speed_kmh") < max_speed)
-                       & (F.col("pickup_borough") == borough) & (F.col("dropoff_borough") == borough))
-    rows = base.select(
+    rows = congestion_rides(rides, max_speed, borough).select(
         *(RIDE_KEY if keep_key else []),
         "trip_time_in_secs", "trip_distance_km", "average_speed_kmh", "pickup_borough", "dropoff_borough",
         "pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilane.functions.features import bin_index
+from taxilane.functions.features import bin_index, hour_of_week
 
 PROFILE_COLUMNS = [
     "avg_tip_amount", "avg_trip_time_in_secs", "avg_trip_distance_km", "avg_taxi_revenue",
@@ -219,10 +219,20 @@ def modelled_rate_codes(rides: DataFrame, low: int = 1, high: int = 5) -> DataFr
     return rides.select("rate_code").where(F.col("rate_code").between(low, high)).distinct()
 
 
+def grid_cell(point: str, cell_degrees: float) -> tuple[Column, Column]:
+    """``cell_x`` and ``cell_y`` of the ``pickup`` or ``dropoff`` point on a grid of this cell size."""
+    size = F.lit(float(cell_degrees))
+    return (F.floor(F.col(f"{point}_longitude") / size).alias("cell_x"), F.floor(F.col(f"{point}_latitude") / size).alias("cell_y"))
+
+
+def speed_by_borough_and_week_hour(rides: DataFrame) -> DataFrame:
+    """Rides and the mean of their average speeds per pickup borough and hour of the week."""
+    return rides.groupBy("pickup_borough", hour_of_week("pickup_datetime").alias("pickup_week_hour")).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("average_speed_kmh").alias("avg_speed_kmh"))
+
+
 def pickup_density_grid(rides: DataFrame, cell_degrees: float = 0.001) -> DataFrame:
     """Pickups per longitude-latitude cell, the data behind a heat map."""
-    s = F.lit(float(cell_degrees))
-    cells = rides.select(F.floor(F.col("pickup_longitude") / s).alias("cell_x"),
-                         F.floor(F.col("pickup_latitude") / s).alias("cell_y"))
+    cells = rides.select(*grid_cell("pickup", cell_degrees))
     return (cells.where(F.col("cell_x").isNotNull() & F.col("cell_y").isNotNull())
             .groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("count")))

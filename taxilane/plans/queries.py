@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilane.operators import ingest as I
+from taxilane.operators import licences, traffic
 from taxilane.operators import models as M
 from taxilane.operators import reports as R
 from taxilane.operators import spatial as S
 from taxilane.operators import timelines as T
 from taxilane.operators import zones as Z
-from taxilane.plans import flow_maps, jobs, model_jobs
+from taxilane.plans import flow_maps, jobs, model_jobs, unique_rides
 from taxilane.session import fresh_path
 from taxilane.sources import geojson, raw
 
@@ -101,6 +102,12 @@ def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def unique_rides_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every ride once, and apart from them the versions of rides that were delivered in conflicting ones."""
+    return unique_rides.write_unique_rides(trip_text(spark, data_dir), fare_text(spark, data_dir), borough_index(spark, data_dir),
+                                           fresh_path(spark, "unique-rides"))
+
+
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.parse_failures(trip_text(spark, data_dir), fare_text(spark, data_dir))
 
@@ -250,6 +257,11 @@ def pickup_density_grid(spark, data_dir):
     return R.pickup_density_grid(rides(spark, data_dir))
 
 
+def speed_by_borough_and_week_hour(spark, data_dir):
+    """Average speed through the week in each borough, to show where and when traffic slows."""
+    return R.speed_by_borough_and_week_hour(rides(spark, data_dir))
+
+
 def analysis_reports(spark, data_dir):
     return jobs.run_reports(spark, rides_path(spark, data_dir), fresh_path(spark, "reports"))
 
@@ -278,6 +290,16 @@ def ride_gap_histogram(spark, data_dir):
     return T.ride_gap_histogram(T.ride_gaps(rides(spark, data_dir)))
 
 
+def repositioning_flows(spark, data_dir):
+    """Where drivers go from each drop-off borough to find their next ride, and how long that takes."""
+    return T.repositioning_flows(rides(spark, data_dir))
+
+
+def shared_licences_job(spark, data_dir):
+    """How many taxis each licence drives at once; the rides of shared licences are written apart for review."""
+    return licences.write_shared_licences(rides(spark, data_dir), fresh_path(spark, "shared-licences"))
+
+
 # ---- models -------------------------------------------------------------------
 
 def fare_training_set(spark, data_dir):
@@ -331,6 +353,11 @@ def congestion_training_set(spark, data_dir):
     return M.congestion_training_set(rides(spark, data_dir)).select(*M.CONGESTION_COLUMNS)
 
 
+def recent_traffic_features(spark, data_dir):
+    """The speed of traffic near each ride's pickup in the hour before, as a feature for trip durations."""
+    return traffic.recent_traffic(M.congestion_rides(rides(spark, data_dir)))
+
+
 def congestion_model_job(spark, data_dir):
     return jobs.run_congestion_model(spark, rides_path(spark, data_dir), fresh_path(spark, "congestion"))
 
