@@ -28,7 +28,8 @@ SEPARATORS = r"[|»›•·]"
 FURNITURE = (r"(?i)\b(enable javascript|accept (all )?cookies|cookie (policy|settings)|privacy policy|terms of (use|service)"
              r"|all rights reserved|log ?in to|sign up (now|for)|subscribe to our|click here|share (this|on)|lorem ipsum)\b")
 #: A menu entry: at most three words, and no sign that ends a sentence.
-MENU_ENTRY = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){0,2}+[^\x20\x09-\x0D]*[^\x20\x09-\x0D.!?:;…。\"')\]][\x20\x09-\x0D]*+$"
+MENU_ENTRY = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){0,2}+[^\x20\x09-\x0D]*[^\x20\x09-\x0D.!?:;…。！？：；｡．」』）।॥؟۔\"')\]][\x20\x09-\x0D]*+$"
+MENU_CHARS = 60  # scripts without blanks between words fill whole paragraphs with one "word"; longer lines are text
 FURNITURE_CHARS = 150  # page furniture is short; longer lines that hold such a phrase are prose about it
 
 
@@ -40,7 +41,7 @@ def line_fault(line: Column) -> Column:
     words = F.regexp_count(line, F.lit(WORD))
     return (F.when(line.rlike(MARKS) & (F.regexp_count(line, F.lit(MARKS)) * 5 >= words), "punctuation")
             .when(line.rlike(SEPARATORS) & (F.regexp_count(line, F.lit(SEPARATORS)) * 4 >= words), "navigation")
-            .when(line.rlike(MENU_ENTRY), "navigation")
+            .when((F.length(line) <= MENU_CHARS) & line.rlike(MENU_ENTRY), "navigation")
             .when((F.length(line) <= FURNITURE_CHARS) & line.rlike(FURNITURE), "boilerplate"))
 
 

@@ -84,6 +84,14 @@ def test_faulty_lines_go_and_mostly_faulty_documents_are_rejected(spark):
     assert one.clean_text == good and one.kept and not two.kept
 
 
+def test_text_in_scripts_without_blanks_is_no_menu(spark):
+    # Made-up lines: a Thai paragraph, Japanese and Hindi sentences and an Arabic question stay; a short entry without an end goes.
+    kept = ["ภาษาไทยเขียนติดกันโดยไม่เว้นวรรคระหว่างคำ" * 3, "今日はとても良い天気ですね！", "यह अच्छा है।", "هل هذا صحيح؟"]
+    lines = spark.createDataFrame([(line,) for line in [*kept, "ホーム", "Contact us"]], "line string")
+    faults = [r.fault for r in lines.select(line_cleaning.line_fault(F.col("line")).alias("fault")).collect()]
+    assert faults == [None] * 4 + ["navigation"] * 2
+
+
 def test_spread_lines_go_from_pages_but_not_from_copies(spark):
     notice = "All pages here are under one licence."
     rows = [(i, prose(i, 40) + "\n" + notice, f"site{i}") for i in range(6)] + [(9, notice, "site9"), (10, None, "s"), (11, "", None)]
