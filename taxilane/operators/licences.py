@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilane.operators.layout import enough_partitions
 from taxilane.operators.timelines import DRIVER, carried_on
 from taxilane.session import stored
 
@@ -57,7 +58,10 @@ def write_shared_licences(rides: DataFrame, out_path: str) -> DataFrame:
 
     Both replace an earlier run's. Returns the use of every licence.
     """
-    licence_use(rides).write.mode("overwrite").parquet(f"{out_path}/licences")
-    use = rides.sparkSession.read.parquet(f"{out_path}/licences")
-    rides.join(use.where("peak_taxis >= 2"), DRIVER, "left_semi").write.mode("overwrite").parquet(f"{out_path}/rides")
+    with enough_partitions(rides) as slices:
+        licence_use(rides, slices).write.mode("overwrite").parquet(f"{out_path}/licences")
+        use = rides.sparkSession.read.parquet(f"{out_path}/licences")
+        # Stored on their own, few enough shared licences are broadcast, so that no task gets all rides of one.
+        shared = stored(use.where("peak_taxis >= 2").select(DRIVER), "shared-licences")
+        rides.join(shared, DRIVER, "left_semi").write.mode("overwrite").parquet(f"{out_path}/rides")
     return use

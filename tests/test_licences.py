@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from taxilane.operators import licences, timelines
+from taxilane.session import shared_dir
 
 SCHEMA = "hack_license string, medallion string, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
 
@@ -46,6 +47,19 @@ def test_rides_of_shared_licences_are_set_aside(spark, tmp_path):
     assert empty.count() == 0
 
 
+def test_slices_of_use_grow_with_the_rides(spark, tmp_path):
+    rows = [("A", f"M{i % 7}", _t(100 * i), _t(100 * i + 150)) for i in range(400)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    shared = f"{shared_dir(spark)}/use-slices-*"
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        use = licences.write_shared_licences(spark.createDataFrame(rows, SCHEMA).repartition(12), str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.rides, r.taxis, r.peak_taxis, r.shared_seconds) for r in use] == [(400, 7, 2, 399 * 50)]
+    assert spark.read.parquet(shared).where("hack_license = 'A'").agg({"slice": "max"}).first()[0] > 12
+
+
 def test_moves_to_the_next_pickup_borough_cross_slices(spark):
     draw = random.Random(4)
     rows = [(f"D{i % 3}", f"M{i}", _t(t := draw.randrange(0, 900_000, 500)), _t(t + 300), draw.choice("AB"), draw.choice("AB")) for i in range(300)]
