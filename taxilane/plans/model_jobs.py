@@ -27,6 +27,8 @@ from taxilane.plans.jobs import duration_pipeline
 DECIMALS = 6
 FOLDS = 3
 STARTS = 8  # of the search for kinds, each from other centres
+CELL = 0.02  # width on the logarithms within which rides count as one point with a weight
+CELL_ERROR = 0.001  # the most that differences within cells may come to, as a share of all squared distances
 
 
 def run_screened_fare_models(spark: SparkSession, rides_path: str, out_root: str) -> DataFrame:
@@ -100,15 +102,27 @@ def compare_duration_models(spark: SparkSession, rides_path: str, out_root: str,
     return spark.read.parquet(f"{root}/comparison")
 
 
-def find_kinds(rides: DataFrame, kinds: int, starts: int = STARTS) -> list[tuple[float, float]]:
-    """Centres (seconds, km) of the kinds of ``rides``, by seconds: the best of several searches on the logarithms."""
-    points = rides.select(F.log("trip_time_in_secs").alias("t"), F.log("trip_distance_km").alias("d"))
-    points = VectorAssembler(inputCols=["t", "d"], outputCol="features").transform(points).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+def find_kinds(rides: DataFrame, kinds: int, starts: int = STARTS, cell: float = CELL) -> list[tuple[float, float]]:
+    """Centres (seconds, km) of the kinds of ``rides``, by seconds: the best of several searches on the logarithms.
+
+    Every ride counts, but the searches run on the means of small cells, weighted by their rides. The number of cells depends on
+    the range of seconds and km, not on the number of rides. Where rides lie so close that cells blur them, cells get smaller.
+    """
+    logs = rides.select(F.log("trip_time_in_secs").alias("t"), F.log("trip_distance_km").alias("d"))
+    cells = logs.groupBy(F.floor(F.col("t") / cell).alias("row"), F.floor(F.col("d") / cell).alias("column")).agg(
+        F.count("*").cast("double").alias("rides"), F.avg("t").alias("t"), F.avg("d").alias("d"),
+        (F.count("*") * (F.var_pop("t") + F.var_pop("d"))).alias("within"))
+    points = VectorAssembler(inputCols=["t", "d"], outputCol="features").transform(cells).select("features", "rides", "within").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
+        blurred = points.agg(F.sum("within")).first()[0]
+
         def search(seed: int):
-            return KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-5, initMode="random" if seed % 2 else "k-means||").fit(points)
+            return KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-5, weightCol="rides", initMode="random" if seed % 2 else "k-means||").fit(points)
         with ThreadPoolExecutor(4) as pool:
             best = min(pool.map(search, range(starts)), key=lambda model: model.summary.trainingCost)
+        if blurred > CELL_ERROR * (best.summary.trainingCost + blurred) and cell > CELL / 1000:
+            return find_kinds(rides, kinds, starts, cell / 8)
     finally:
         points.unpersist()
     return sorted(tuple(map(float, centre)) for centre in best.clusterCenters())

@@ -70,3 +70,9 @@ def test_only_the_best_duration_model_is_tested(spark, small_dir, tmp_path):
     assert sorted(r.prediction for r in again.collect()) == pytest.approx(sorted(r.prediction for r in saved.collect()))
     folds = spark.read.parquet(f"{out}/split").where("side = 'train'").groupBy("fold").count().collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2]
+
+
+def test_kinds_are_found_on_few_weighted_points_and_told_apart_when_close(spark):
+    # Made-up rides: four lengths within two per cent of each other, so that coarse cells would blur them.
+    rides = spark.range(4000).selectExpr("cast(100000 + 300 * (id % 4) as int) as trip_time_in_secs", "10.0 as trip_distance_km")
+    assert [round(math.exp(t)) for t, _ in J.find_kinds(rides, 4)] == [100000, 100300, 100600, 100900]
