@@ -85,11 +85,8 @@ def compare_duration_models(spark: SparkSession, rides_path: str, out_root: str,
     judge = RegressionEvaluator(labelCol="trip_time_in_secs", metricName="mse")
     search = CrossValidator(estimator=shell, estimatorParamMaps=[{shell.stages: p.getStages()} for p in pipelines], evaluator=judge,
                             numFolds=FOLDS, foldCol="fold", parallelism=len(candidates))
-    train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        found = search.fit(train)
-    finally:
-        train.unpersist()
+    # The search keeps every fold in memory, so it gets only the columns that it learns from.
+    found = search.fit(train.select("fold", "trip_time_in_secs", *M.CONGESTION_FEATURES))
     found.bestModel.write().overwrite().save(f"{root}/model")
     found.bestModel.transform(test).drop("features").write.mode("overwrite").parquet(f"{root}/predictions")
     error, stray = F.col("trip_time_in_secs") - F.col("prediction"), F.col("trip_time_in_secs") - train.agg(F.avg("trip_time_in_secs")).scalar()
