@@ -9,6 +9,7 @@ All write what they find below a root folder, replacing an earlier run, and retu
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -104,6 +105,7 @@ def find_kinds(rides: DataFrame, kinds: int, starts: int = STARTS, cell: float =
 
     Every ride counts, but the searches run on the means of small cells, weighted by their rides. The number of cells depends on
     the range of seconds and km, not on the number of rides. Where rides lie so close that cells blur them, cells get smaller.
+    From the best centres found, a last search over all rides settles them.
     """
     logs = rides.select(F.log("trip_time_in_secs").alias("t"), F.log("trip_distance_km").alias("d"))
     cells = logs.groupBy(F.floor(F.col("t") / cell).alias("row"), F.floor(F.col("d") / cell).alias("column")).agg(
@@ -122,7 +124,28 @@ def find_kinds(rides: DataFrame, kinds: int, starts: int = STARTS, cell: float =
             return find_kinds(rides, kinds, starts, cell / 8)
     finally:
         points.unpersist()
-    return sorted(tuple(map(float, centre)) for centre in best.clusterCenters())
+    return _settled(logs, [tuple(map(float, centre)) for centre in best.clusterCenters()])
+
+
+def _nearest(centres: list[tuple[float, float]], t: Column, d: Column) -> Column:
+    """Number, from 1, of the centre nearest to a point on the logarithms."""
+    far = [F.struct(F.pow(t - x, 2) + F.pow(d - y, 2), F.lit(i + 1).alias("kind")) for i, (x, y) in enumerate(centres)]
+    return F.array_min(F.array(*far))["kind"]
+
+
+def _settled(logs: DataFrame, centres: list[tuple[float, float]], steps: int = 100, still: float = 1e-5) -> list[tuple[float, float]]:
+    """``centres`` moved to the mean of their rides until they stand ``still``, ascending."""
+    logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(steps):
+            means = {r.kind: (r.t, r.d) for r in logs.groupBy(_nearest(centres, F.col("t"), F.col("d")).alias("kind")).agg(
+                F.avg("t").alias("t"), F.avg("d").alias("d")).collect()}
+            before, centres = centres, [means.get(i + 1, centre) for i, centre in enumerate(centres)]
+            if all(math.dist(a, b) <= still for a, b in zip(before, centres)):
+                break
+    finally:
+        logs.unpersist()
+    return sorted(centres)
 
 
 def run_ride_kinds(spark: SparkSession, rides_path: str, out_root: str, kinds: int = 4, test_fraction: float = M.TEST_FRACTION) -> DataFrame:
@@ -135,8 +158,7 @@ def run_ride_kinds(spark: SparkSession, rides_path: str, out_root: str, kinds: i
     root = out_root.rstrip("/")
     rows = M.congestion_training_set(spark.read.parquet(rides_path), keep_key=True).where("trip_time_in_secs > 0 and trip_distance_km > 0")
     centres = find_kinds(rows, kinds)
-    far = [F.pow(F.log("trip_time_in_secs") - t, 2) + F.pow(F.log("trip_distance_km") - d, 2) for t, d in centres]
-    kind = F.array_min(F.array(*[F.struct(f, F.lit(i + 1).alias("kind")) for i, f in enumerate(far)]))["kind"]
+    kind = _nearest(centres, F.log("trip_time_in_secs"), F.log("trip_distance_km"))
     M.assign_side(rows.withColumn("kind", kind), test_fraction=test_fraction).drop(*I.RIDE_KEY).write.mode("overwrite").partitionBy(
         "kind", "side").parquet(f"{root}/rides")
     sorted_rides = spark.read.parquet(f"{root}/rides")
